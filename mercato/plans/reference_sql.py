@@ -81,6 +81,23 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "fact_rfm": ("rfm_measures",),
     "kpi_daily_sales": ("fact_sales", "dim_stores", "dim_products"),
     "kpi_top_products": ("fact_sales", "dim_products"),
+    "product_return_rates": ("fact_sales", "fact_returns"),
+    "active_members": ("fact_sales",),
+    "orphan_sales_lines": ("sales",),
+    "segment_distribution": ("fact_rfm",),
+    "returns_by_reason": ("fact_returns",),
+    "monthly_sales": ("kpi_daily_sales",),
+    "latest_stock_position": ("fact_inventory",),
+    "stockout_alerts_by_store": ("fact_inventory", "dim_stores"),
+    "country_standardization": (),
+    "member_key_resolution": (),
+    "age_band_imputation": (),
+    "gender_normalization": (),
+    "store_type_labels": (),
+    "return_reason_labels": (),
+    "date_parse_outcomes": (),
+    "numeric_parse_outcomes": (),
+    "drop_duplicate_sales": (),
 }
 
 
