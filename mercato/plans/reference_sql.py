@@ -98,6 +98,10 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "date_parse_outcomes": (),
     "numeric_parse_outcomes": (),
     "drop_duplicate_sales": (),
+    "run_history": (),
+    "run_summary": ("run_history",),
+    "latest_run": ("run_history",),
+    "volume_anomaly": (),
 }
 
 
