@@ -102,6 +102,17 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "run_summary": ("run_history",),
     "latest_run": ("run_history",),
     "volume_anomaly": (),
+    "check_min_rows": (),
+    "check_row_counts": ("dim_products", "dim_stores", "dim_customers", "fact_sales", "fact_inventory",
+                         "fact_returns"),
+    "check_foreign_keys": ("fact_sales", "fact_inventory", "fact_returns", "dim_customers", "dim_products",
+                           "dim_stores"),
+    "check_business_rules": ("dim_customers", "fact_sales", "fact_inventory", "fact_returns", "fact_rfm"),
+    "expectation_suite": ("fact_sales", "fact_inventory", "fact_returns", "dim_customers"),
+    "severity_counts": ("fact_sales", "fact_inventory", "fact_returns"),
+    "table_profile": ("suppliers", "products", "stores", "members", "sales", "stock", "returns"),
+    "null_profile": ("suppliers", "products", "stores", "members", "sales", "stock", "returns"),
+    "quarantine_sales": (),
 }
 
 
