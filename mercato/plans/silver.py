@@ -301,3 +301,20 @@ def silver_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the silver layer to a fresh folder of the shared area; report rows per table."""
     store = LayerStore(spark, new_work_dir(spark, "silver"))
     return write_silver_layer(spark, SourceTables(spark, source_dir), store)
+
+
+SILVER_FROM_BRONZE_COLUMNS = (
+    "sale_id", "member_id", "store_id", "product_id", "sale_date", "quantity", "unit_price", "discount",
+    "gross", "net", "has_discount", "channel",
+)
+
+
+def silver_sales_from_batch(spark: SparkSession, bronze_root: str, batch_id: str, raw_members: DataFrame) -> DataFrame:
+    """Silver sales built from one bronze batch only, ignoring every other landed batch.
+
+    The batch filter prunes the scan to that batch's partitions.
+    """
+    from mercato.sources.bronze import BronzeBatch
+
+    raw = BronzeBatch(spark, bronze_root, batch_id)["pos_transactions"]
+    return silver_sales(raw, raw_members).select(*SILVER_FROM_BRONZE_COLUMNS)
