@@ -88,6 +88,9 @@ SOURCE_TABLES = (
     "product_returns",
 )
 
+# Source tables whose size grows with the business (the others are fixed master data).
+GROWING_TABLES = ("loyalty_members", "pos_transactions", "stock_snapshots", "product_returns")
+
 # Silver table name for each raw source table.
 SILVER_NAMES = {
     "supplier_master": "suppliers",

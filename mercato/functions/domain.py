@@ -25,15 +25,15 @@ def map_with_default(c: Column | str, mapping: dict, default) -> Column:
     return F.coalesce(F.try_element_at(literal_map(mapping), _col(c)), F.lit(default))
 
 
-def normalize_gender(c: Column | str) -> Column:
+def normalize_gender(c: Column | str, stripped: bool = False) -> Column:
     """M or m gives M, F or f gives F; anything else, null included, is No informado."""
-    g = F.upper(clean_text(c))
+    g = F.upper(_col(c) if stripped else clean_text(c))
     return F.when(g.isin("M", "F"), g).otherwise(F.lit(NOT_INFORMED))
 
 
-def band_to_midpoint(c: Column | str) -> Column:
+def band_to_midpoint(c: Column | str, stripped: bool = False) -> Column:
     """Numeric midpoint of an age band; unknown text or null gives null."""
-    return F.try_element_at(literal_map(AGE_BAND_MIDPOINTS), clean_text(c))
+    return F.try_element_at(literal_map(AGE_BAND_MIDPOINTS), _col(c) if stripped else clean_text(c))
 
 
 def midpoint_to_band(c: Column | str) -> Column:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # paragraph separators, narrow no-break space, medium mathematical space and
 # ideographic space.
 UNICODE_WHITESPACE = (
-    "\\u0009-\\u000D\\u0020\\u0085\\u00A0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000"
+    "\u0009\u000A\u000B\u000C\u000D\u0020\u0085\u00A0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200A"
+    "\u2028\u2029\u202F\u205F\u3000"
 )
-_EDGE_WHITESPACE = f"^[{UNICODE_WHITESPACE}]+|[{UNICODE_WHITESPACE}]+$"
 
 # A letter that follows a non-letter starts a new word for title case.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -30,9 +30,10 @@ def _col(c: Column | str) -> Column:
 def strip_unicode(c: Column | str) -> Column:
     """Remove all Unicode white space (tabs, no-break spaces...) at both ends.
 
-    ``F.trim`` only removes the ASCII space, so it is not enough here.
+    ``F.trim`` without a character set only removes the ASCII space; ``btrim``
+    with the full set compares code points directly, with no regex.
     """
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -403,18 +403,24 @@ def stockout_alerts_by_store(inventory: DataFrame, stores_dim: DataFrame) -> Dat
 class GoldModel:
     """Lazily built gold tables of one source export.
 
-    ``tables`` may be pre-seeded with written tables (a read-back sales
-    fact, for instance) so later tables build on storage, not on lineage.
+    With a ``store``, the sales fact is written there once and every table
+    built on it reads it back: the latest-date anchors and the joins then
+    scan compact Parquet columns instead of re-parsing the raw lines, and
+    the lineage is cut.  ``tables`` may also be pre-seeded with written tables.
     """
 
-    def __init__(self, silver: SilverTables, rules: RetailRules = DEFAULT_RULES):
+    def __init__(self, silver: SilverTables, rules: RetailRules = DEFAULT_RULES, store: LayerStore | None = None):
         self.silver = silver
         self.rules = rules
+        self.store = store
         self.tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
-            self.tables[name] = self._build(name)
+            built = self._build(name)
+            if name == "fact_sales" and self.store is not None:
+                built = self.store.write(name, built)
+            self.tables[name] = built
         return self.tables[name]
 
     def _build(self, name: str) -> DataFrame:
@@ -441,27 +447,33 @@ class GoldModel:
 
 
 def model_for(spark: SparkSession, source_dir: str, rules: RetailRules = DEFAULT_RULES) -> GoldModel:
-    return GoldModel(SilverTables(SourceTables(spark, source_dir)), rules)
+    """The gold model of a source export, writing its sales fact to a fresh work folder."""
+    store = LayerStore(spark, new_work_dir(spark, "model"))
+    return GoldModel(SilverTables(SourceTables(spark, source_dir)), rules, store)
 
 
 def write_gold_layer(spark: SparkSession, model: GoldModel, store: LayerStore) -> DataFrame:
     """Write the nine gold tables in dependency order; report rows per table.
 
-    Dimensions first, then the sales fact, which is read back from storage
-    and reused by every later table; each table replaces its earlier copy.
+    The three dimensions first, then the sales fact, which is read back from
+    storage and reused by the five tables built on it; tables of one step
+    are written concurrently and each replaces its earlier copy.
     """
-    counts = []
-    for name in GOLD_TABLES:
-        written = store.write(name, model[name])
-        model.tables[name] = written
-        counts.append((name, written.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    steps = (GOLD_TABLES[:3], GOLD_TABLES[3:4], GOLD_TABLES[4:])
+    counts: dict[str, int] = {}
+    for step in steps:
+        written = store.write_many({name: model[name] for name in step})
+        for name, (df, rows) in written.items():
+            model.tables[name] = df
+            counts[name] = rows
+    return spark.createDataFrame([(n, counts[n]) for n in GOLD_TABLES], "table_name string, row_count bigint")
 
 
 def gold_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the gold layer into a fresh folder of the shared area; report rows per table."""
     store = LayerStore(spark, new_work_dir(spark, "gold"))
-    return write_gold_layer(spark, model_for(spark, source_dir), store)
+    model = GoldModel(SilverTables(SourceTables(spark, source_dir)))
+    return write_gold_layer(spark, model, store)
 
 
 def _gold_job(name: str):

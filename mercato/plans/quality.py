@@ -34,6 +34,7 @@ from mercato.config import (
 )
 from mercato.functions import clean_text, parse_date, parse_money, parse_whole
 from mercato.operators import orphan_rows, resolve_key
+from mercato.operators.dedup import surplus_copies
 from mercato.plans.silver import resolved_member
 
 PASS, FAIL = "PASS", "FAIL"
@@ -506,16 +507,13 @@ def quality_summary(gate: DataFrame, expectations: DataFrame) -> DataFrame:
 def quarantine_sales(raw_sales: DataFrame, raw_members: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """One record per offending raw sales line and rule; clean lines give none.
 
-    Exact repeats: every copy beyond the first is recorded.  The first copy
-    of each distinct row is found with a ``min`` aggregate of a row id, and
-    the other copies with an anti-join on that unique id, so even a row
-    repeated millions of times is spread over many tasks and never
-    materialized as one array.
+    Exact repeats: every copy beyond the first is recorded.  Copies are
+    counted per distinct row with a partial aggregate and the surplus is
+    re-emitted in bounded chunks (:func:`surplus_copies`), so even a row
+    repeated millions of times is spread over many tasks and the result does
+    not depend on row order.
     """
-    cols = raw_sales.columns
-    ided = raw_sales.withColumn("__rid", F.monotonically_increasing_id())
-    firsts = ided.groupBy(*cols).agg(F.min("__rid").alias("__rid"))
-    extra = ided.join(firsts.select("__rid"), "__rid", "left_anti").select(
+    extra = surplus_copies(raw_sales).select(
         F.col("sale_id").alias("record_id"), F.lit("DUPLICATED_TRANSACTION").alias("error_type"),
         F.lit("Silver").alias("layer"), F.lit("exact repeat of an earlier sales line").alias("description"),
     )

@@ -61,46 +61,61 @@ def return_reason(code) -> F.Column:
     return map_with_default(clean_text(code), RETURN_REASONS, DEFAULT_REASON)
 
 
+def stripped_text(raw: DataFrame, text_cols, keep_cols=()) -> DataFrame:
+    """First stage of every cleaning: each text column stripped once, empty as null.
+
+    The next stage parses these columns; keeping the strip in its own
+    projection means each value is stripped once however many expressions
+    read it.
+    """
+    return raw.select(*keep_cols, *[clean_text(c).alias(c) for c in text_cols])
+
+
 def silver_suppliers(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        F.col("supplier_id"),
-        clean_text("supplier_name").alias("supplier_name"),
-        standard_country("origin_country").alias("origin_country"),
-        parse_whole("lead_time_days").alias("lead_time_days"),
-        parse_double("quality_rating").alias("quality_rating"),
-        parse_flag("is_active").alias("is_active"),
+    t = stripped_text(
+        raw, ["supplier_name", "origin_country", "lead_time_days", "quality_rating", "is_active"], ["supplier_id"]
+    )
+    return t.select(
+        "supplier_id",
+        "supplier_name",
+        title_case("origin_country").alias("origin_country"),
+        parse_whole("lead_time_days", stripped=True).alias("lead_time_days"),
+        parse_double("quality_rating", stripped=True).alias("quality_rating"),
+        parse_flag("is_active", stripped=True).alias("is_active"),
     )
 
 
 def silver_products(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        F.col("product_id"),
-        clean_text("barcode").alias("barcode"),
-        clean_text("product_name").alias("product_name"),
-        clean_text("category").alias("category"),
-        clean_text("subcategory").alias("subcategory"),
-        clean_text("product_line").alias("product_line"),
-        F.col("supplier_id"),
-        parse_money("list_price").alias("list_price"),
-        parse_double("weight_kg").alias("weight_kg"),
-        clean_text("unit").alias("unit"),
-        parse_flag("is_active").alias("is_active"),
-        parse_date("listed_on").alias("listed_on"),
+    t = stripped_text(
+        raw,
+        ["barcode", "product_name", "category", "subcategory", "product_line", "list_price", "weight_kg",
+         "unit", "is_active", "listed_on"],
+        ["product_id", "supplier_id"],
+    )
+    return t.select(
+        "product_id", "barcode", "product_name", "category", "subcategory", "product_line", "supplier_id",
+        parse_money("list_price", stripped=True).alias("list_price"),
+        parse_double("weight_kg", stripped=True).alias("weight_kg"),
+        "unit",
+        parse_flag("is_active", stripped=True).alias("is_active"),
+        parse_date("listed_on", stripped=True).alias("listed_on"),
     )
 
 
 def silver_stores(raw: DataFrame) -> DataFrame:
-    country = standard_country("country")
-    return raw.select(
-        F.col("store_id"),
-        clean_text("store_name").alias("store_name"),
-        store_type_label("store_type").alias("store_type"),
-        clean_text("city").alias("city"),
-        country.alias("country"),
-        distribution_zone(country).alias("distribution_zone"),
-        F.col("floor_area_m2"),
-        parse_flag("is_active").alias("is_active"),
-        parse_date("opened_on").alias("opened_on"),
+    t = stripped_text(
+        raw, ["store_name", "store_type", "city", "country", "is_active", "opened_on"], ["store_id", "floor_area_m2"]
+    ).withColumn("country", title_case("country"))
+    return t.select(
+        "store_id",
+        "store_name",
+        map_with_default("store_type", STORE_TYPE_LABELS, DEFAULT_STORE_TYPE).alias("store_type"),
+        "city",
+        "country",
+        distribution_zone("country").alias("distribution_zone"),
+        "floor_area_m2",
+        parse_flag("is_active", stripped=True).alias("is_active"),
+        parse_date("opened_on", stripped=True).alias("opened_on"),
     )
 
 
@@ -134,20 +149,25 @@ def silver_members(raw: DataFrame) -> DataFrame:
     tenure_days counts from registration to the latest purchase date in the
     whole table (a scalar subquery), floored at 0.
     """
-    base = raw.select(
+    t = stripped_text(
+        raw,
+        ["registered_on", "city", "gender", "age_band", "preferred_channel", "is_active", "last_purchase_on"],
+        ["member_id"],
+    )
+    base = t.select(
         F.col("member_id"),
-        parse_date("registered_on").alias("registered_on"),
-        clean_text("city").alias("city"),
-        normalize_gender("gender").alias("gender"),
-        band_to_midpoint("age_band").alias("__midpoint"),
-        clean_text("preferred_channel").alias("preferred_channel"),
-        parse_flag("is_active").alias("is_active"),
-        parse_date("last_purchase_on").alias("last_purchase_on"),
+        parse_date("registered_on", stripped=True).alias("registered_on"),
+        "city",
+        normalize_gender("gender", stripped=True).alias("gender"),
+        band_to_midpoint("age_band", stripped=True).alias("age_midpoint"),
+        "preferred_channel",
+        parse_flag("is_active", stripped=True).alias("is_active"),
+        parse_date("last_purchase_on", stripped=True).alias("last_purchase_on"),
     )
-    medians = channel_medians(age_midpoints(raw))
-    overall = base.agg(F.median("__midpoint")).scalar()
+    medians = channel_medians(base)
+    overall = base.agg(F.median("age_midpoint")).scalar()
     anchor = table_max(base, "last_purchase_on")
-    imputed = F.coalesce(F.col("__midpoint"), F.col("channel_median"), overall)
+    imputed = F.coalesce(F.col("age_midpoint"), F.col("channel_median"), overall)
     tenure = F.datediff(anchor, F.col("registered_on")).cast("bigint")
     return base.join(medians, "preferred_channel", "left").select(
         "member_id",
@@ -162,33 +182,38 @@ def silver_members(raw: DataFrame) -> DataFrame:
     )
 
 
-def resolved_member(raw_member_text) -> F.Column:
+def resolved_member(raw_member_text, stripped: bool = False) -> F.Column:
     """The member id a raw text names, before checking it against the members."""
-    return parse_integral_id(raw_member_text)
+    return parse_integral_id(raw_member_text, stripped=stripped)
 
 
 def silver_sales(raw: DataFrame, raw_members: DataFrame, anonymous_member_id: int = 0) -> DataFrame:
     """Clean sales lines; resolve the member text to a known member or the anonymous one."""
-    typed = raw.select(
-        F.col("sale_id"),
-        F.col("member_id").alias("__member_text"),
-        F.col("store_id"),
-        F.col("product_id"),
-        parse_date("sale_date").alias("sale_date"),
-        clean_text("sale_time").alias("sale_time"),
-        parse_whole("quantity").alias("quantity"),
-        parse_money("unit_price").alias("unit_price"),
-        parse_money("discount").alias("discount"),
-        clean_text("payment_type").alias("payment_type"),
-        clean_text("channel").alias("channel"),
+    t = stripped_text(
+        raw,
+        ["member_id", "sale_date", "sale_time", "quantity", "unit_price", "discount", "payment_type", "channel"],
+        ["sale_id", "store_id", "product_id"],
     )
-    resolved = resolve_key(
-        typed, resolved_member(F.col("__member_text")), raw_members, "member_id",
-        "member_id", anonymous_member_id,
+    typed = t.select(
+        "sale_id",
+        resolved_member("member_id", stripped=True).alias("__member_candidate"),
+        "store_id",
+        "product_id",
+        parse_date("sale_date", stripped=True).alias("sale_date"),
+        "sale_time",
+        parse_whole("quantity", stripped=True).alias("quantity"),
+        parse_money("unit_price", stripped=True).alias("unit_price"),
+        parse_money("discount", stripped=True).alias("discount"),
+        "payment_type",
+        "channel",
     )
+    resolved = resolve_key(
+        typed, F.col("__member_candidate"), raw_members, "member_id", "member_id", anonymous_member_id,
+    ).drop("__member_candidate")
     gross = (F.col("quantity") * F.col("unit_price")).try_cast(MONEY_TYPE)
-    net = F.greatest(gross - F.col("discount"), F.lit(0).cast(MONEY_TYPE)).try_cast(MONEY_TYPE)
-    return resolved.select(
+    amounts = resolved.withColumn("gross", gross)
+    net = F.greatest(F.col("gross") - F.col("discount"), F.lit(0).cast(MONEY_TYPE)).try_cast(MONEY_TYPE)
+    return amounts.select(
         "sale_id",
         "member_id",
         "store_id",
@@ -198,7 +223,7 @@ def silver_sales(raw: DataFrame, raw_members: DataFrame, anonymous_member_id: in
         "quantity",
         "unit_price",
         "discount",
-        gross.alias("gross"),
+        "gross",
         net.alias("net"),
         (F.col("discount") > 0).alias("has_discount"),
         "payment_type",
@@ -206,30 +231,39 @@ def silver_sales(raw: DataFrame, raw_members: DataFrame, anonymous_member_id: in
     )
 
 
+STOCK_QUANTITIES = ("on_hand", "in_transit", "reserved", "min_stock", "max_stock")
+
+
 def silver_stock(raw: DataFrame) -> DataFrame:
-    quantities = ["on_hand", "in_transit", "reserved", "min_stock", "max_stock"]
-    return raw.select(
+    t = stripped_text(raw, ["snapshot_date", *STOCK_QUANTITIES], ["snapshot_id", "product_id", "store_id"])
+    # Parsed quantities are never null (junk is 0), so greatest() floors them at 0 in one pass.
+    return t.select(
         "snapshot_id",
         "product_id",
         "store_id",
-        parse_date("snapshot_date").alias("snapshot_date"),
-        *[clamp_lower(parse_whole(q), 0).cast("bigint").alias(q) for q in quantities],
+        parse_date("snapshot_date", stripped=True).alias("snapshot_date"),
+        *[F.greatest(parse_whole(q, stripped=True), F.lit(0).cast("bigint")).alias(q) for q in STOCK_QUANTITIES],
     )
 
 
 def silver_returns(raw: DataFrame) -> DataFrame:
-    return raw.select(
+    t = stripped_text(
+        raw,
+        ["return_date", "returned_quantity", "reason_code", "return_channel", "return_status", "refund"],
+        ["return_id", "sale_id", "product_id", "store_id"],
+    )
+    return t.select(
         "return_id",
         "sale_id",
         "product_id",
         "store_id",
-        parse_date("return_date").alias("return_date"),
-        clamp_lower(parse_whole("returned_quantity"), 0).cast("bigint").alias("returned_quantity"),
-        clean_text("reason_code").alias("reason_code"),
-        return_reason("reason_code").alias("reason"),
-        clean_text("return_channel").alias("return_channel"),
-        clean_text("return_status").alias("return_status"),
-        clamp_lower(parse_money("refund"), 0).cast(MONEY_TYPE).alias("refund"),
+        parse_date("return_date", stripped=True).alias("return_date"),
+        F.greatest(parse_whole("returned_quantity", stripped=True), F.lit(0).cast("bigint")).alias("returned_quantity"),
+        "reason_code",
+        map_with_default("reason_code", RETURN_REASONS, DEFAULT_REASON).alias("reason"),
+        "return_channel",
+        "return_status",
+        F.greatest(parse_money("refund", stripped=True), F.lit(0).cast(MONEY_TYPE)).alias("refund"),
     )
 
 
@@ -265,17 +299,18 @@ class SilverTables:
 
 
 def write_silver_layer(spark: SparkSession, source: SourceTables, store: LayerStore) -> DataFrame:
-    """Build and replace the seven silver tables; members are written before sales.
+    """Build and replace the seven silver tables; report rows per table.
 
-    Returns one row per table with the row count of what was written (read
-    from the written files' metadata).
+    Members are written before sales, which resolve against them; the other
+    tables are independent and are written concurrently.
     """
     silver = SilverTables(source)
-    counts = []
-    for raw_name in SOURCE_TABLES:
-        name = SILVER_NAMES[raw_name]
-        written = store.write(name, silver[name])
-        counts.append((name, written.count()))
+    first = store.write_many({"members": silver["members"]})
+    rest = store.write_many({
+        SILVER_NAMES[t]: silver[SILVER_NAMES[t]] for t in SOURCE_TABLES if SILVER_NAMES[t] != "members"
+    })
+    written = {**first, **rest}
+    counts = [(SILVER_NAMES[t], written[SILVER_NAMES[t]][1]) for t in SOURCE_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

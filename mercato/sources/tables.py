@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from mercato.config import GROWING_TABLES
 from mercato.schemas import RAW_SCHEMAS
 
 
@@ -30,17 +33,38 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin the rows over ``min_partitions`` tasks when the scan has fewer.
+
+    A source exported as one large file with one row group is read by a
+    single task, which would then do all the per-row parsing alone.  On a
+    cluster reading many files the scan already has more partitions than
+    cores and this is a no-op.  The round-robin is deterministic (rows are
+    sorted before assignment), so a lost task recomputes the same rows.
+    """
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 class SourceTables:
-    """The raw tables of one source export, read lazily by name."""
+    """The raw tables of one source export, read lazily by name.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    Growing tables are spread to at least the cluster's default parallelism.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, min_partitions: int | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.min_partitions = min_partitions or spark.sparkContext.defaultParallelism
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
-            self._cache[table] = read_source(self.spark, self.source_dir, table)
+            df = read_source(self.spark, self.source_dir, table)
+            if table in GROWING_TABLES:
+                df = spread(df, self.min_partitions)
+            self._cache[table] = df
         return self._cache[table]
 
     def exists(self, table: str) -> bool:
@@ -84,6 +108,22 @@ class LayerStore:
         write_table(df, self.path(name))
         return self.read(name)
 
+    def write_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`write`, also returning the rows written (observed during the write)."""
+        obs = Observation(f"rows_{name}")
+        write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), self.path(name))
+        return self.read(name), int(obs.get["rows"])
+
+    def write_many(self, tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, tuple[DataFrame, int]]:
+        """Write independent tables as concurrent Spark jobs; return each read back with its rows.
+
+        Small tables need few tasks each, so running their jobs side by side
+        keeps the cluster busy instead of paying each job's latency in turn.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write_counted, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name))
 
