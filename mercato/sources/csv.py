@@ -10,11 +10,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Replace a UTF-8 CSV folder with a header; fields are quoted with double quotes when needed.
 
     Empty text is written as an empty field, so it reads back as null, as
-    empty CSV fields do.
+    empty CSV fields do.  Leading and trailing white space is kept (the CSV
+    writer trims it by default, which would alter padded values).
     """
     (
         df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-        .option("emptyValue", "").option("encoding", "UTF-8").csv(path)
+        .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path)
     )
 
 
@@ -26,5 +28,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     return (
         spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST").option("encoding", "UTF-8").csv(path)
     )
