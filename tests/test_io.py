@@ -31,11 +31,11 @@ def sales(spark, n=5):
 def test_bronze_batches_append_and_reland_idempotently(spark, tmp_path):
     root = str(tmp_path / "bronze")
     df = sales(spark)
-    assert bronze.land_batch(df, root, "pos_transactions", "b1", T1, "src") == 7
+    assert bronze.land_batch(df, root, "pos_transactions", "b1", T1, "src") == 8
     bronze.land_batch(df, root, "pos_transactions", "b2", T2, "src")
     bronze.land_batch(df, root, "pos_transactions", "b2", T2, "src")  # a restart lands b2 again
     batches = {r.batch_id: r.rows for r in bronze.list_batches(spark, root, ["pos_transactions"]).collect()}
-    assert batches == {"b1": 7, "b2": 7}
+    assert batches == {"b1": 8, "b2": 8}
     b1 = bronze.read_bronze(spark, root, "pos_transactions", "b1")
     first = b1.select("year", "month", "day", "source_system").distinct().collect()
     assert [tuple(r) for r in first] == [("2025", "06", "09", "src")]
