@@ -9,6 +9,7 @@ event log ``history``.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +69,18 @@ def build_layers(spark: SparkSession, source, area: RunArea, rules: RetailRules
 
 
 def found_tables(spark: SparkSession, source: SourceTables, silver: LayerStore, gold: LayerStore) -> dict:
-    """Which expected tables can be read, per layer (bronze means the raw tables)."""
-    return {
-        "bronze": {t: source.exists(t) for t in SOURCE_TABLES},
-        "silver": {t: silver.exists(t) for t in SILVER_TABLES},
-        "gold": {t: gold.exists(t) for t in GOLD_TABLES},
-    }
+    """Which expected tables can be read, per layer (bronze means the raw tables).
+
+    The 23 probes only list files and read footers; they run side by side.
+    """
+    probes = [("bronze", t, source) for t in SOURCE_TABLES]
+    probes += [("silver", t, silver) for t in SILVER_TABLES] + [("gold", t, gold) for t in GOLD_TABLES]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        flags = list(pool.map(lambda p: p[2].exists(p[1]), probes))
+    found: dict[str, dict[str, bool]] = {"bronze": {}, "silver": {}, "gold": {}}
+    for (layer, table, _), ok in zip(probes, flags):
+        found[layer][table] = ok
+    return found
 
 
 def expected_row_counts(source) -> dict[str, int]:
@@ -114,12 +121,12 @@ def run_checks(spark: SparkSession, source, raw_exists: SourceTables, silver: La
         spark, found, raw, complete if len(complete) == len(GOLD_TABLES) else None,
         minimums or DEFAULT_MINIMUMS, expected or expected_row_counts(source),
     )
-    out = {
-        "check_results": results.write("check_results", gate),
-        "expectation_results": results.write("expectation_results", quality.run_expectations(spark, golds)),
-        "pipeline_errors": results.write("pipeline_errors", quality.error_table(spark, golds, run_time)),
-    }
-    return out
+    written = results.write_many({
+        "check_results": gate,
+        "expectation_results": quality.run_expectations(spark, golds),
+        "pipeline_errors": quality.error_table(spark, golds, run_time),
+    })
+    return {name: df for name, (df, _) in written.items()}
 
 
 def gate_passed(results: dict[str, DataFrame]) -> bool:

@@ -259,10 +259,14 @@ def fact_rfm(sales_fact: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataF
     ascending; ties by ascending member id.  Each score is an exact global
     rank computed across many tasks, not a single-task window.
     """
-    scored = rfm_measures(sales_fact, rules)
-    scored = quantile_score(scored, "recency_days", "member_id", "r_score", ascending=False)
-    scored = quantile_score(scored, "frequency", "member_id", "f_score", ascending=True)
-    scored = quantile_score(scored, "monetary", "member_id", "m_score", ascending=True)
+    measures = rfm_measures(sales_fact, rules)
+    # The three ranks are independent narrow computations over the same
+    # measures (one shared exchange), joined back on the unique member id.
+    specs = (("recency_days", "r_score", False), ("frequency", "f_score", True), ("monetary", "m_score", True))
+    scored = measures
+    for value, score, ascending in specs:
+        ranked = quantile_score(measures.select("member_id", value), value, "member_id", score, ascending)
+        scored = scored.join(ranked.select("member_id", score), "member_id")
     code = F.format_string("R%d-F%d-M%d", "r_score", "f_score", "m_score")
     return scored.select(
         "member_id", "last_sale_date", "recency_days", "frequency", "monetary",

@@ -114,7 +114,7 @@ class LayerStore:
         write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), self.path(name))
         return self.read(name), int(obs.get["rows"])
 
-    def write_many(self, tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, tuple[DataFrame, int]]:
+    def write_many(self, tables: dict[str, DataFrame], parallelism: int = 8) -> dict[str, tuple[DataFrame, int]]:
         """Write independent tables as concurrent Spark jobs; return each read back with its rows.
 
         Small tables need few tasks each, so running their jobs side by side
