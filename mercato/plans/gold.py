@@ -351,6 +351,25 @@ def kpi_top_products(sales_fact: DataFrame, products_dim: DataFrame, rules: Reta
     )
 
 
+def store_daily_sales(sales_fact: DataFrame, stores_dim: DataFrame) -> DataFrame:
+    """Daily net sales, units and distinct transactions per store and channel, with store attributes.
+
+    Lines without a date or channel are left out.  The flagship web store
+    carries a large share of lines; partial aggregation keeps it from
+    becoming one hot reducer.
+    """
+    daily = group_aggregate(
+        sales_fact, ["sale_date", "store_id", "channel"],
+        F.sum("net").cast(MONEY_TYPE).alias("net_sales"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.count_distinct("sale_id").cast("bigint").alias("transactions"),
+    )
+    return lookup_join(daily, stores_dim, ["store_id"], ["store_name", "country", "distribution_zone"]).select(
+        "sale_date", "store_id", "store_name", "country", "distribution_zone", "channel",
+        "net_sales", "units", "transactions",
+    )
+
+
 def monthly_sales(kpi: DataFrame) -> DataFrame:
     """Net sales, units and gross per year, month and country, rolled up from the daily KPIs."""
     return kpi.groupBy(

@@ -33,7 +33,7 @@ from mercato.config import (
     RetailRules,
 )
 from mercato.functions import clean_text, parse_date, parse_money, parse_whole
-from mercato.operators import orphan_rows, resolve_key
+from mercato.operators import orphan_rows, resolve_key, value_counts
 from mercato.operators.dedup import surplus_copies
 from mercato.plans.silver import resolved_member
 
@@ -435,10 +435,7 @@ def error_table(spark: SparkSession, gold: dict[str, DataFrame | None], run_time
 
 def severity_counts(errors: DataFrame) -> DataFrame:
     """Error-table rows per severity, most frequent first, ties by severity."""
-    return (
-        errors.groupBy("severity").agg(F.count(F.lit(1)).alias("errors"))
-        .orderBy(F.col("errors").desc(), F.col("severity").asc())
-    )
+    return value_counts(errors, "severity", "errors")
 
 
 # ---------------------------------------------------------------- profiles

@@ -87,6 +87,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "segment_distribution": ("fact_rfm",),
     "returns_by_reason": ("fact_returns",),
     "monthly_sales": ("kpi_daily_sales",),
+    "store_daily_sales": ("fact_sales", "dim_stores"),
     "latest_stock_position": ("fact_inventory",),
     "stockout_alerts_by_store": ("fact_inventory", "dim_stores"),
     "country_standardization": (),

@@ -234,6 +234,12 @@ def monthly_sales_job(spark, source_dir):
     return gold.monthly_sales(_model(spark, source_dir)["kpi_daily_sales"])
 
 
+def store_daily_sales_job(spark, source_dir):
+    """Daily net sales, units and transactions per store and channel."""
+    m = _model(spark, source_dir)
+    return gold.store_daily_sales(m["fact_sales"], m["dim_stores"])
+
+
 def latest_stock_position_job(spark, source_dir):
     """Latest stock snapshot per product and store with coverage and alert."""
     return gold.latest_stock_position(_model(spark, source_dir)["fact_inventory"])
@@ -298,6 +304,7 @@ JOBS = {
     "segment_distribution": segment_distribution_job,
     "returns_by_reason": returns_by_reason_job,
     "monthly_sales": monthly_sales_job,
+    "store_daily_sales": store_daily_sales_job,
     "latest_stock_position": latest_stock_position_job,
     "stockout_alerts_by_store": stockout_alerts_by_store_job,
     "approx_daily_transactions": approx_daily_transactions_job,
