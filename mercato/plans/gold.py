@@ -469,9 +469,16 @@ class GoldModel:
         raise KeyError(name)
 
 
-def model_for(spark: SparkSession, source_dir: str, rules: RetailRules = DEFAULT_RULES) -> GoldModel:
-    """The gold model of a source export, writing its sales fact to a fresh work folder."""
-    store = LayerStore(spark, new_work_dir(spark, "model"))
+def model_for(
+    spark: SparkSession, source_dir: str, rules: RetailRules = DEFAULT_RULES, persist_sales: bool = True
+) -> GoldModel:
+    """The gold model of a source export.
+
+    With ``persist_sales`` the sales fact is written once to a fresh work
+    folder; worth it when the query reads the fact more than once (latest-date
+    anchors, rates joined back), pure overhead when it reads it once.
+    """
+    store = LayerStore(spark, new_work_dir(spark, "model")) if persist_sales else None
     return GoldModel(SilverTables(SourceTables(spark, source_dir)), rules, store)
 
 
@@ -499,9 +506,13 @@ def gold_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_gold_layer(spark, model, store)
 
 
+# Gold tables that read the sales fact more than once.
+_REUSES_SALES = ("fact_inventory", "fact_returns", "fact_rfm")
+
+
 def _gold_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return model_for(spark, source_dir)[name]
+        return model_for(spark, source_dir, persist_sales=name in _REUSES_SALES)[name]
 
     job.__name__ = f"{name}_job"
     job.__doc__ = f"The gold {name} table built from the source export at ``source_dir``."

@@ -187,8 +187,8 @@ def removed_copies(before: DataFrame, after: DataFrame) -> int:
 
 # ---------------------------------------------------------------- jobs
 
-def _model(spark: SparkSession, source_dir: str) -> gold.GoldModel:
-    return gold.model_for(spark, source_dir)
+def _model(spark: SparkSession, source_dir: str, persist_sales: bool = True) -> gold.GoldModel:
+    return gold.model_for(spark, source_dir, persist_sales=persist_sales)
 
 
 def average_consumption_14d_job(spark, source_dir):
@@ -214,7 +214,7 @@ def rfm_measures_job(spark, source_dir):
 
 def orphan_sales_lines_job(spark, source_dir):
     """Sales lines left out of the sales fact because their product or store is unknown."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, persist_sales=False)
     src = m.silver.source
     return gold.orphan_sales_lines(m.silver["sales"], src["product_master"], src["store_master"])
 
@@ -231,12 +231,12 @@ def returns_by_reason_job(spark, source_dir):
 
 def monthly_sales_job(spark, source_dir):
     """Net sales, units and gross per year, month and country."""
-    return gold.monthly_sales(_model(spark, source_dir)["kpi_daily_sales"])
+    return gold.monthly_sales(_model(spark, source_dir, persist_sales=False)["kpi_daily_sales"])
 
 
 def store_daily_sales_job(spark, source_dir):
     """Daily net sales, units and transactions per store and channel."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, persist_sales=False)
     return gold.store_daily_sales(m["fact_sales"], m["dim_stores"])
 
 
@@ -253,7 +253,7 @@ def stockout_alerts_by_store_job(spark, source_dir):
 
 def approx_daily_transactions_job(spark, source_dir):
     """Approximate distinct transactions per daily KPI group."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, persist_sales=False)
     return gold.approx_daily_transactions(m["fact_sales"], m["dim_stores"], m["dim_products"])
 
 
