@@ -101,3 +101,50 @@ def test_jdbc_source_needs_a_password(spark):
         db.check_credentials()
     with pytest.raises(MissingCredentialError):
         bronze.ingest(spark, db, ["pos_transactions"], "/nonexistent", "b", T1, "src")
+
+
+class _Conf:
+    def __init__(self, value):
+        self.value = value
+
+    def get(self, key, default=None):
+        return self.value if key == "spark.checkpoint.dir" else default
+
+
+class _Context:
+    def __init__(self, master, current=None):
+        self.master = master
+        self.current = current
+
+    def getCheckpointDir(self):
+        return self.current
+
+    def setCheckpointDir(self, path):
+        self.current = path
+
+
+class _Session:
+    def __init__(self, master, configured=None, current=None):
+        self.conf = _Conf(configured)
+        self.sparkContext = _Context(master, current)
+
+
+def test_shared_dir_prefers_the_configured_folder():
+    from mercato.session import new_work_dir, shared_dir
+
+    session = _Session("yarn", configured="hdfs://cluster/shared/", current="hdfs://cluster/other")
+    assert shared_dir(session) == "hdfs://cluster/shared"
+    assert shared_dir(_Session("yarn", current="hdfs://cluster/other/")) == "hdfs://cluster/other"
+    first, second = new_work_dir(session, "gold"), new_work_dir(session, "gold")
+    assert first.startswith("hdfs://cluster/shared/mercato/gold-") and first != second
+
+
+def test_shared_dir_is_required_on_a_cluster_but_made_in_local_mode():
+    from mercato.session import shared_dir
+
+    with pytest.raises(RuntimeError):
+        shared_dir(_Session("yarn"))
+    local = _Session("local[4]")
+    made = shared_dir(local)
+    assert os.path.isdir(made) and local.sparkContext.getCheckpointDir() == made
+    assert shared_dir(local) == made
