@@ -8,7 +8,7 @@ reads it back, so it is never recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.config import (
@@ -370,6 +370,49 @@ def store_daily_sales(sales_fact: DataFrame, stores_dim: DataFrame) -> DataFrame
     )
 
 
+def member_activity_cohorts(
+    sales_fact: DataFrame, customers_dim: DataFrame, rules: RetailRules = DEFAULT_RULES
+) -> DataFrame:
+    """Members by registration month and month of first identified purchase, for retention reporting.
+
+    Each identified member of the customer dimension counts once, in the
+    cohort of its registration month and the month of its earliest sale in
+    the fact (null when it never bought, or has no registration date).
+    ``months_to_first_purchase`` is the whole-month distance between the two
+    (negative when a purchase predates the registration); ``cohort_members``
+    is the size of the registration cohort and ``cohort_share`` the part of
+    it in the row.  The first purchase is a partial aggregate per member, so
+    the shuffle carries one row per member and task, not the sales lines;
+    its output is already partitioned by member, so only the dimension is
+    shuffled to meet it.
+    """
+    anon = rules.anonymous_member_id
+    first = (
+        sales_fact.where((F.col("member_id") != anon) & F.col("sale_date").isNotNull())
+        .groupBy("member_id")
+        .agg(F.min("sale_date").alias("first_purchase_on"))
+    )
+    members = customers_dim.where(F.col("member_id") != anon).select("member_id", "registered_on")
+    cohorts = (
+        members.join(first, "member_id", "left")
+        .groupBy(
+            F.trunc("registered_on", "month").alias("registration_month"),
+            F.trunc("first_purchase_on", "month").alias("first_purchase_month"),
+        )
+        .agg(F.count(F.lit(1)).cast("bigint").alias("members"))
+    )
+    # One row per pair of months: the cohort total is a window over a small result.
+    size = F.sum("members").over(Window.partitionBy("registration_month")).cast("bigint")
+    return cohorts.select(
+        "registration_month",
+        "first_purchase_month",
+        F.months_between("first_purchase_month", "registration_month").cast("int").alias("months_to_first_purchase"),
+        "members",
+        size.alias("cohort_members"),
+        F.round(F.col("members") / size, 6).alias("cohort_share"),
+    )
+
+
 def monthly_sales(kpi: DataFrame) -> DataFrame:
     """Net sales, units and gross per year, month and country, rolled up from the daily KPIs."""
     return kpi.groupBy(

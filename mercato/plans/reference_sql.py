@@ -88,6 +88,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "returns_by_reason": ("fact_returns",),
     "monthly_sales": ("kpi_daily_sales",),
     "store_daily_sales": ("fact_sales", "dim_stores"),
+    "member_activity_cohorts": ("fact_sales", "dim_customers"),
     "latest_stock_position": ("fact_inventory",),
     "stockout_alerts_by_store": ("fact_inventory", "dim_stores"),
     "country_standardization": (),

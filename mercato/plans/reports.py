@@ -240,6 +240,12 @@ def store_daily_sales_job(spark, source_dir):
     return gold.store_daily_sales(m["fact_sales"], m["dim_stores"])
 
 
+def member_activity_cohorts_job(spark, source_dir):
+    """Members by registration month and month of first identified purchase."""
+    m = _model(spark, source_dir, persist_sales=False)
+    return gold.member_activity_cohorts(m["fact_sales"], m["dim_customers"])
+
+
 def latest_stock_position_job(spark, source_dir):
     """Latest stock snapshot per product and store with coverage and alert."""
     return gold.latest_stock_position(_model(spark, source_dir)["fact_inventory"])
@@ -305,6 +311,7 @@ JOBS = {
     "returns_by_reason": returns_by_reason_job,
     "monthly_sales": monthly_sales_job,
     "store_daily_sales": store_daily_sales_job,
+    "member_activity_cohorts": member_activity_cohorts_job,
     "latest_stock_position": latest_stock_position_job,
     "stockout_alerts_by_store": stockout_alerts_by_store_job,
     "approx_daily_transactions": approx_daily_transactions_job,

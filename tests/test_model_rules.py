@@ -140,3 +140,50 @@ def test_anonymous_latest_sale_does_not_move_rfm_anchor(spark):
     assert set(rfm) == {1, 2}
     assert rfm[1].recency_days == 0 and rfm[2].recency_days == 7
     assert (rfm[1].r_score, rfm[2].r_score) == (5, 1)
+
+
+def test_member_activity_cohorts_match_a_brute_force_count(spark):
+    customers = spark.createDataFrame(
+        [
+            (0, None),  # the anonymous customer is not a cohort member
+            (1, dt.date(2025, 1, 5)),
+            (2, dt.date(2025, 1, 31)),
+            (3, dt.date(2025, 1, 20)),  # never bought
+            (4, dt.date(2025, 3, 1)),  # first purchase before registering
+            (5, None),  # no registration date
+        ],
+        "member_id bigint, registered_on date",
+    )
+    lines = [
+        (0, dt.date(2024, 12, 1)),
+        (1, dt.date(2025, 2, 10)), (1, dt.date(2025, 1, 6)), (1, dt.date(2025, 1, 6)),
+        (2, dt.date(2025, 4, 1)), (2, None),
+        (4, dt.date(2025, 2, 27)), (4, dt.date(2025, 5, 2)),
+        (5, dt.date(2025, 6, 30)),
+        (9, dt.date(2025, 1, 1)),  # a member missing from the dimension
+    ]
+    sales = spark.createDataFrame(lines, "member_id bigint, sale_date date")
+    out = {
+        (r.registration_month, r.first_purchase_month): r
+        for r in gold.member_activity_cohorts(sales, customers).collect()
+    }
+
+    def month(d):
+        return d and d.replace(day=1)
+
+    expected = {}
+    for mid, reg in customers.collect():
+        if mid == 0:
+            continue
+        dates = [d for m, d in lines if m == mid and d is not None]
+        key = (month(reg), month(min(dates)) if dates else None)
+        expected[key] = expected.get(key, 0) + 1
+    assert {k: r.members for k, r in out.items()} == expected
+    jan = dt.date(2025, 1, 1)
+    assert out[(jan, jan)].months_to_first_purchase == 0
+    assert out[(jan, dt.date(2025, 4, 1))].months_to_first_purchase == 3
+    assert out[(jan, None)].months_to_first_purchase is None
+    assert out[(dt.date(2025, 3, 1), dt.date(2025, 2, 1))].months_to_first_purchase == -1
+    assert {r.cohort_members for k, r in out.items() if k[0] == jan} == {3}
+    assert abs(sum(r.cohort_share for k, r in out.items() if k[0] == jan) - 1) < 1e-5
+    assert out[(None, dt.date(2025, 6, 1))].cohort_share == 1.0
