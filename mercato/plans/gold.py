@@ -208,6 +208,25 @@ def product_return_rates(sales_fact: DataFrame, returns_fact: DataFrame) -> Data
     )
 
 
+def supplier_return_rates(product_rates: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Per supplier of sold products: products, units sold, units returned and their ratio.
+
+    Built on the per-product rates (every return status counted, never
+    capped), so both sides are already one row per product before the
+    supplier lookup; products without a known supplier form the null
+    supplier row.  The work after the per-product aggregates is bounded by
+    the catalogue, not by the sales lines.
+    """
+    with_supplier = lookup_join(
+        product_rates, products_dim, ["product_id"], ["supplier_id", "supplier_name", "origin_country"]
+    )
+    return with_supplier.groupBy("supplier_id", "supplier_name", "origin_country").agg(
+        F.count(F.lit(1)).cast("bigint").alias("products"),
+        F.sum("sold_units").cast("bigint").alias("sold_units"),
+        F.sum("returned_units").cast("bigint").alias("returned_units"),
+    ).withColumn("return_rate", safe_ratio(F.col("returned_units"), F.col("sold_units")))
+
+
 # ---------------------------------------------------------------- customers
 
 def identified_sales(sales_fact: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:

@@ -82,6 +82,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "kpi_daily_sales": ("fact_sales", "dim_stores", "dim_products"),
     "kpi_top_products": ("fact_sales", "dim_products"),
     "product_return_rates": ("fact_sales", "fact_returns"),
+    "supplier_return_rates": ("product_return_rates", "dim_products"),
     "active_members": ("fact_sales",),
     "orphan_sales_lines": ("sales",),
     "segment_distribution": ("fact_rfm",),

@@ -202,6 +202,12 @@ def product_return_rates_job(spark, source_dir):
     return gold.product_return_rates(m["fact_sales"], m["fact_returns"])
 
 
+def supplier_return_rates_job(spark, source_dir):
+    """All-time return rate of the sold products of each supplier."""
+    m = _model(spark, source_dir)
+    return gold.supplier_return_rates(gold.product_return_rates(m["fact_sales"], m["fact_returns"]), m["dim_products"])
+
+
 def active_members_job(spark, source_dir):
     """Identified members who bought in the 180 days ending at the latest identified sale."""
     return gold.active_members(_model(spark, source_dir)["fact_sales"])
@@ -304,6 +310,7 @@ def drop_duplicate_sales_job(spark, source_dir):
 JOBS = {
     "average_consumption_14d": average_consumption_14d_job,
     "product_return_rates": product_return_rates_job,
+    "supplier_return_rates": supplier_return_rates_job,
     "active_members": active_members_job,
     "rfm_measures": rfm_measures_job,
     "orphan_sales_lines": orphan_sales_lines_job,

@@ -187,3 +187,21 @@ def test_member_activity_cohorts_match_a_brute_force_count(spark):
     assert {r.cohort_members for k, r in out.items() if k[0] == jan} == {3}
     assert abs(sum(r.cohort_share for k, r in out.items() if k[0] == jan) - 1) < 1e-5
     assert out[(None, dt.date(2025, 6, 1))].cohort_share == 1.0
+
+
+def test_supplier_return_rates_sum_product_units(spark):
+    rates = spark.createDataFrame(
+        [(1, 10, 2), (2, 30, 0), (3, 5, 5), (4, 0, 1), (5, 8, 4)],
+        "product_id bigint, sold_units bigint, returned_units bigint",
+    )
+    products = spark.createDataFrame(
+        [(1, 7, "Acme", "Chile"), (2, 7, "Acme", "Chile"), (3, 8, "Borde", "Peru"), (4, 9, "Cima", "Peru"),
+         (6, 7, "Acme", "Chile")],  # product 5 is unknown to the dimension; 6 never sold
+        "product_id bigint, supplier_id bigint, supplier_name string, origin_country string",
+    )
+    out = {r.supplier_id: r for r in gold.supplier_return_rates(rates, products).collect()}
+    assert (out[7].products, out[7].sold_units, out[7].returned_units) == (2, 40, 2)
+    assert out[7].return_rate == 2 / 40
+    assert out[8].return_rate == 1.0
+    assert out[9].return_rate == 0.0  # nothing sold: no ratio
+    assert (out[None].products, out[None].supplier_name, out[None].return_rate) == (1, None, 0.5)

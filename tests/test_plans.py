@@ -11,7 +11,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 JOBS = [
     silver.silver_members_job, silver.silver_sales_job, gold.dim_customers_job, gold.fact_inventory_job,
-    gold.fact_returns_job, gold.fact_rfm_job, gold.kpi_daily_sales_job, gold.kpi_top_products_job,
+    gold.fact_returns_job, gold.fact_rfm_job, reports.supplier_return_rates_job, gold.kpi_daily_sales_job, gold.kpi_top_products_job,
     reports.latest_stock_position_job, reports.member_activity_cohorts_job, reports.member_key_resolution_job, reports.age_band_imputation_job,
     reports.date_parse_outcomes_job, quality_jobs.check_foreign_keys_job, quality_jobs.check_business_rules_job,
     quality_jobs.null_profile_job, runs.run_history_job, runs.volume_anomaly_job,
