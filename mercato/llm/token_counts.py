@@ -121,7 +121,7 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "__text"):
+            for part in slices(batch, batch.column("__text")):
                 tokens = _text_tokens(part.column("__text"), tokenizer_path)
                 size = pc.fill_null(pc.binary_length(part.column("__text")), 0).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(

@@ -118,7 +118,7 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], names=["content"])
 
         for batch in batches:
-            for part in slices(batch, "__text"):
+            for part in slices(batch, batch.column("__text")):
                 ids, sizes = _encode(part.column("__text"), tokenizer_path, end_id)
                 kept.append((part.column("__key").to_numpy(), sizes, ids.astype(np.uint32)))
                 held += len(ids)
