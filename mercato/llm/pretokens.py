@@ -67,25 +67,27 @@ def find_units(data: np.ndarray, offsets: np.ndarray) -> Words:
 class UnitMemo:
     """Slots of the units met so far, by hash; it starts afresh beyond ``bound`` units.
 
-    ``solve`` gets the new units as strings (A-Z in lower case) and returns one
-    array of results per unit, flattened, and the number of results of each.
+    ``solve`` gets the new units as strings (with ``fold_case``, A-Z in lower
+    case) and returns one array of results per unit, flattened, and the number
+    of results of each.
     """
 
-    def __init__(self, solve, bound: int = 1_500_000):
-        self.solve, self.bound = solve, bound
+    def __init__(self, solve, bound: int = 1_500_000, fold_case: bool = True):
+        self.solve, self.bound, self.fold_case = solve, bound, fold_case
         self.clear()
 
     def clear(self) -> None:
         self.keys = np.empty(0, np.uint64)
         self.slots = np.empty(0, np.int64)
         self.sizes = np.empty(0, np.int64)
-        self.values = [np.empty(0, np.int64)]
+        self.starts = np.empty(0, np.int64)
+        self.values, self.filled = np.empty(0, np.int64), 0
 
     def look_up(self, data: np.ndarray, units: Words) -> np.ndarray:
         """The slot of every unit, solving the unknown ones first."""
         if len(self.keys) > self.bound:
             self.clear()
-        code, distinct = pd.factorize(hash_spans(data, units.start, units.end, fold_case=True))
+        code, distinct = pd.factorize(hash_spans(data, units.start, units.end, self.fold_case))
         if not len(distinct):
             return np.empty(0, np.int64)
         at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
@@ -96,19 +98,24 @@ class UnitMemo:
             new = np.flatnonzero(~known)
             sample = np.empty(len(distinct), np.int64)
             sample[code[::-1]] = np.arange(len(code))[::-1]
-            folded = FOLD_CASE[data].tobytes()
+            folded = (FOLD_CASE[data] if self.fold_case else data).tobytes()
             texts = [folded[units.start[i] : units.end[i]].decode() for i in sample[new]]
             values, sizes = self.solve(texts)
             slot[new] = len(self.sizes) + np.arange(len(new))
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.values.append(values)
+            self.starts = np.concatenate([self.starts, self.filled + np.cumsum(sizes) - sizes])
+            self._append(values)
             keys = np.concatenate([self.keys, distinct[new]])
             order = np.argsort(keys, kind="stable")
             self.keys, self.slots = keys[order], np.concatenate([self.slots, slot[new]])[order]
         return slot[code]
 
-    def results(self) -> tuple[np.ndarray, np.ndarray]:
-        """All values, flattened, and the offset of each slot's values."""
-        if len(self.values) > 1:
-            self.values = [np.concatenate(self.values)]
-        return self.values[0], np.concatenate([[0], np.cumsum(self.sizes)])
+    def _append(self, values: np.ndarray) -> None:
+        """Add results in place; the room doubles when it runs out."""
+        filled = self.filled + len(values)
+        if filled > len(self.values) or not self.filled:
+            grown = np.empty(max(filled, 2 * self.filled), values.dtype)
+            grown[: self.filled] = self.values[: self.filled]
+            self.values = grown
+        self.values[self.filled : filled] = values
+        self.filled = filled

@@ -106,7 +106,7 @@ def _text_tokens(column: pa.Array, tokenizer_path: str) -> np.ndarray:
     units = find_units(data, offsets)
     memo = _memo(tokenizer_path)
     slot = memo.look_up(data, units)
-    return total + row_sums(memo.results()[0][slot], units.first)
+    return total + row_sums(memo.values[slot], units.first)
 
 
 def count_tokens(

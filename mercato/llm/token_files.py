@@ -67,10 +67,9 @@ def _encode(column: pa.Array, tokenizer_path: str, end_id: int) -> tuple[np.ndar
     units = find_units(data, offsets)
     memo = _memo(tokenizer_path)
     slot = memo.look_up(data, units)
-    values, starts = memo.results()
     size = memo.sizes[slot]
     ends = np.concatenate([[0], np.cumsum(size)])
-    ids = values[np.repeat(starts[slot] - ends[:-1], size) + np.arange(ends[-1])]
+    ids = memo.values[np.repeat(memo.starts[slot] - ends[:-1], size) + np.arange(ends[-1])]
     # Cut per row: ids of its units (or of the library's own run over the whole text), then the end id.
     edges = ends[units.first]
     if not whole:
