@@ -89,7 +89,6 @@ SOURCE_TABLES = (
 )
 
 # Source tables whose size grows with the business (the others are fixed master data).
-GROWING_TABLES = ("loyalty_members", "pos_transactions", "stock_snapshots", "product_returns")
 
 # Silver table name for each raw source table.
 SILVER_NAMES = {
@@ -101,6 +100,11 @@ SILVER_NAMES = {
     "stock_snapshots": "stock",
     "product_returns": "returns",
 }
+# Raw tables that each silver table is cleaned from.
+SILVER_SOURCES = {
+    **{name: (table,) for table, name in SILVER_NAMES.items()},
+    "sales": ("pos_transactions", "loyalty_members"),
+}
 SILVER_TABLES = tuple(SILVER_NAMES[t] for t in SOURCE_TABLES)
 
 # The nine gold tables, in build order.
@@ -116,6 +120,21 @@ GOLD_TABLES = (
     "kpi_top_products",
 )
 
+# Raw tables that each gold table is built from.
+_SALES = ("pos_transactions", "loyalty_members", "product_master", "store_master")
+_PRODUCTS = ("product_master", "supplier_master")
+GOLD_SOURCES = {
+    "dim_products": _PRODUCTS,
+    "dim_stores": ("store_master",),
+    "dim_customers": ("loyalty_members",),
+    "fact_sales": _SALES,
+    "fact_inventory": ("stock_snapshots", *_SALES),
+    "fact_returns": ("product_returns", *_SALES, *_PRODUCTS),
+    "fact_rfm": _SALES,
+    "kpi_daily_sales": (*_SALES, *_PRODUCTS),
+    "kpi_top_products": (*_SALES, *_PRODUCTS),
+}
+
 
 @dataclass(frozen=True)
 class RetailRules:

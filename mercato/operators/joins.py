@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -74,26 +74,14 @@ def period_over_period(
     """Compare each row with the same group's row exactly ``days`` calendar days earlier.
 
     ``prior_col`` is the earlier measure (0 when that day has no row) and
-    ``change_col`` is ``(now - prior) / prior`` when prior > 0, else 0.  A
-    self-join on the shifted date is used rather than ``lag``, which would
-    pick the previous *row* and be wrong whenever a day is missing.
+    ``change_col`` is ``(now - prior) / prior`` when prior > 0, else 0.  Date
+    and keys identify a row.  The window covers the one earlier day by its
+    date, not the previous *row*, so missing days do not matter; a row without
+    a date has no prior.
     """
-    prior = df.select(
-        *[F.col(k).alias(f"__p_{k}") for k in keys],
-        F.date_add(F.col(date_col), days).alias("__p_date"),
-        F.col(measure).alias("__p_measure"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"__p_{k}")) for k in keys]
-    cond.append(F.col(date_col) == F.col("__p_date"))
-    joined = df.join(prior, cond, "left")
+    earlier = Window.partitionBy(*keys).orderBy(F.unix_date(date_col)).rangeBetween(-days, -days)
     zero = F.lit(0).cast(df.schema[measure].dataType)
-    prior_value = F.coalesce(F.col("__p_measure"), zero)
-    change = F.when(
-        prior_value > 0,
-        (F.col(measure) - prior_value).cast("double") / prior_value.cast("double"),
-    ).otherwise(F.lit(0.0))
-    return (
-        joined.withColumn(prior_col, prior_value)
-        .withColumn(change_col, change)
-        .drop(*[f"__p_{k}" for k in keys], "__p_date", "__p_measure")
-    )
+    prior = F.when(F.col(date_col).isNotNull(), F.first(measure).over(earlier))
+    compared = df.withColumn(prior_col, F.coalesce(prior, zero))
+    change = (F.col(measure) - F.col(prior_col)).cast("double") / F.col(prior_col).cast("double")
+    return compared.withColumn(change_col, F.when(F.col(prior_col) > 0, change).otherwise(F.lit(0.0)))

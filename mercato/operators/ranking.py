@@ -3,10 +3,11 @@
 A window with ``orderBy`` and no ``partitionBy`` moves every row into a
 single task.  :func:`global_row_number` gives the same exact ranks with the
 work spread over many tasks: rows are range-partitioned on the full sort
-key (Spark samples the boundaries), each partition is sorted locally, and a
-running offset from the per-partition counts (one row per partition, so its
+key (Spark samples the boundaries), each partition is sorted locally and
+written once, and a running offset from the per-partition counts (one row per partition, so its
 size is bounded by the partition count) turns local positions into global
-ranks.  Boundaries only affect balance, never the result.
+ranks.  Sizes and positions come from the same written rows, so the sampled
+boundaries only affect balance, never the result.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.session import new_work_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -30,7 +33,7 @@ def global_row_number(
 
     ``order`` must be a total order (end it with a unique key), so ranks are
     deterministic and the same at any partition count.  ``total_col``, when
-    given, receives n.
+    given, receives n.  The partitioned rows are written to the shared folder.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,6 +44,9 @@ def global_row_number(
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
     )
+    path = new_work_dir(spark, "ranks")
+    local.write.parquet(path)
+    local = spark.read.schema(local.schema).parquet(path)
     sizes = local.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     # One row per partition: the window below runs on at most n_parts rows.
     by_part = Window.orderBy("__part")

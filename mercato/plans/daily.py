@@ -15,15 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.config import DEFAULT_RULES, GOLD_TABLES, SILVER_NAMES, SILVER_TABLES, SOURCE_TABLES, RetailRules
+from mercato.config import (
+    DEFAULT_RULES, GOLD_SOURCES, GOLD_TABLES, SILVER_SOURCES, SILVER_TABLES, SOURCE_TABLES, RetailRules,
+)
 from mercato.plans import quality
 from mercato.plans.gold import GoldModel, write_gold_layer
-from mercato.plans.runs import RunLog, fold_run_events
+from mercato.plans.runs import RunLog
 from mercato.plans.silver import SilverTables, write_silver_layer
 from mercato.session import new_work_dir
 from mercato.sources import bronze
 from mercato.sources.export import export_by_month
-from mercato.sources.publish import copy_tables
+from mercato.sources.publish import copy_tables, write_manifest
 from mercato.sources.tables import LayerStore, SourceTables
 
 
@@ -57,14 +59,20 @@ class RunArea:
 
 
 def build_layers(spark: SparkSession, source, area: RunArea, rules: RetailRules = DEFAULT_RULES):
-    """Write silver then gold from ``source``; return both stores and the row-count reports."""
+    """Write silver then gold from ``source``; return both stores and the row-count reports.
+
+    Tables whose raw data is missing are left out, so checks can report them.
+    """
+    there = {t for t in SOURCE_TABLES if source.exists(t)}
+    silver_tables = [t for t in SILVER_TABLES if there.issuperset(SILVER_SOURCES[t])]
+    gold_tables = [t for t in GOLD_TABLES if there.issuperset(GOLD_SOURCES[t])]
     silver_store, gold_store = area.store("silver", spark), area.store("gold", spark)
-    silver_rows = write_silver_layer(spark, source, silver_store)
+    silver_rows = write_silver_layer(spark, source, silver_store, silver_tables)
     silver = SilverTables(source)
-    for name in SILVER_TABLES:
+    for name in silver_tables:
         silver._built[name] = silver_store.read(name)
     model = GoldModel(silver, rules)
-    gold_rows = write_gold_layer(spark, model, gold_store)
+    gold_rows = write_gold_layer(spark, model, gold_store, gold_tables)
     return silver_store, gold_store, silver_rows, gold_rows
 
 
@@ -84,55 +92,61 @@ def found_tables(spark: SparkSession, source: SourceTables, silver: LayerStore,
 
 
 def expected_row_counts(source) -> dict[str, int]:
-    """Expected gold sizes from the loaded source volumes (one count per raw table).
+    """Expected gold sizes from the loaded source volumes (one count per raw table that exists).
 
     Dimensions and the inventory and returns facts keep one row per source
     row; the customer dimension adds the anonymous customer.  The sales fact
     is expected to keep every line, so dropped orphan lines fail the check.
     """
-    counts = {t: source[t].count() for t in
-              ("product_master", "store_master", "loyalty_members", "pos_transactions",
-               "stock_snapshots", "product_returns")}
-    return {
-        "dim_products": counts["product_master"],
-        "dim_stores": counts["store_master"],
-        "dim_customers": counts["loyalty_members"] + 1,
-        "fact_sales": counts["pos_transactions"],
-        "fact_inventory": counts["stock_snapshots"],
-        "fact_returns": counts["product_returns"],
+    tables = {
+        "dim_products": "product_master", "dim_stores": "store_master", "dim_customers": "loyalty_members",
+        "fact_sales": "pos_transactions", "fact_inventory": "stock_snapshots", "fact_returns": "product_returns",
     }
+    counts = {gold: source[raw].count() for gold, raw in tables.items() if source.exists(raw)}
+    if "dim_customers" in counts:
+        counts["dim_customers"] += 1
+    return counts
 
 
 DEFAULT_MINIMUMS = {t: 1 for t in SOURCE_TABLES}
 
 
-def gold_tables(store: LayerStore) -> dict[str, DataFrame | None]:
-    return {t: (store.read(t) if store.exists(t) else None) for t in GOLD_TABLES}
+def run_checks(spark: SparkSession, source, silver: LayerStore, gold: LayerStore, results: LayerStore,
+               run_time: dt.datetime, minimums=None, expected=None) -> dict[str, DataFrame]:
+    """Compute and write gate, expectation and error results, in this order; nothing raises here.
 
-
-def run_checks(spark: SparkSession, source, raw_exists: SourceTables, silver: LayerStore, gold: LayerStore,
-               results: LayerStore, run_time: dt.datetime, minimums=None, expected=None) -> dict[str, DataFrame]:
-    """Compute and write gate, expectation and error results; nothing raises here."""
-    found = found_tables(spark, raw_exists, silver, gold)
-    golds = gold_tables(gold)
-    complete = {k: v for k, v in golds.items() if v is not None}
+    ``minimums`` (raw tables) and ``expected`` (gold tables) are configured row
+    counts; without them at least one row, and the sizes of the source, are expected.
+    """
+    found = found_tables(spark, source, silver, gold)
+    golds = {t: gold.read(t) if found["gold"][t] else None for t in GOLD_TABLES}
     raw = {t: source[t] for t in SOURCE_TABLES if found["bronze"][t]}
     gate = quality.quality_gate_results(
-        spark, found, raw, complete if len(complete) == len(GOLD_TABLES) else None,
-        minimums or DEFAULT_MINIMUMS, expected or expected_row_counts(source),
+        spark, found, raw, {k: v for k, v in golds.items() if v is not None},
+        minimums or DEFAULT_MINIMUMS, expected_row_counts(source) if expected is None else expected,
     )
-    written = results.write_many({
-        "check_results": gate,
-        "expectation_results": quality.run_expectations(spark, golds),
-        "pipeline_errors": quality.error_table(spark, golds, run_time),
-    })
-    return {name: df for name, (df, _) in written.items()}
+    return {
+        "check_results": results.write("check_results", gate),
+        "expectation_results": results.write("expectation_results", quality.run_expectations(spark, golds)),
+        "pipeline_errors": results.write("pipeline_errors", quality.error_table(spark, golds, run_time)),
+    }
 
 
-def gate_passed(results: dict[str, DataFrame]) -> bool:
-    failed_checks = results["check_results"].where(F.col("status") != quality.PASS).limit(1).count()
-    failed_exp = results["expectation_results"].where(~F.coalesce(F.col("success"), F.lit(False))).limit(1).count()
-    return failed_checks == 0 and failed_exp == 0
+def publish(spark: SparkSession, area: RunArea, gold: LayerStore, results: dict[str, DataFrame],
+            history: DataFrame) -> DataFrame:
+    """Publish gold tables and evidence if all checks passed, and write the manifest; rows per table.
+
+    Otherwise nothing is published and an error names what failed.
+    """
+    evidence = {
+        "quality_gate": results["check_results"], "expectation_suite": results["expectation_results"],
+        "error_table": results["pipeline_errors"], "run_history": history,
+    }
+    quality.enforce(quality.failed_names(results))
+    tables = {("gold", t): gold.read(t) for t in GOLD_TABLES} | {("evidence", k): v for k, v in evidence.items()}
+    published = copy_tables(spark, area.published, tables)
+    write_manifest(spark, area.published, area.store("results", spark))
+    return published
 
 
 def daily_retail_run(
@@ -143,63 +157,47 @@ def daily_retail_run(
     execution_mode: str = "batch",
     orchestrator: str = "manual",
     clock=lambda: dt.datetime.now(dt.timezone.utc),
+    minimums: dict[str, int] | None = None,
+    expected: dict[str, int] | None = None,
+    fail: bool = True,
 ) -> DataFrame:
     """Run the whole day and return the run's closing history row.
 
-    A run left open by a stop is resumed with the same run id, and its batch
-    id is the run id, so landing again replaces that batch's partitions
-    instead of adding a second bronze copy.  Check, expectation and error
-    results are written before the gate decides; publishing happens only
-    when every check and expectation passed.
+    A run that was stopped, by an error or from outside, stays open and the
+    next call resumes it with its run id and start time.  Both name the bronze
+    batch, so landing again replaces that batch, also on a later day.
+
+    Check, expectation and error results are written before the gate decides.
+    When something failed, nothing is published, the run is closed as failed and
+    an error names what failed (``fail=False`` returns the closing row instead).
     """
     log = RunLog(spark, area.history)
-    folded = fold_run_events(log.events())
-    open_runs = folded.where(F.col("pipeline_status") == "running").orderBy(F.col("updated_at").desc()).limit(1).collect()
-    run_id = open_runs[0]["run_id"] if open_runs else log.open_run(execution_mode, orchestrator, clock())
-    status, landed = "failed", 0
-    try:
-        run_time = clock()
-        ingestion = bronze.ingest(spark, source, SOURCE_TABLES, area.bronze, run_id, run_time,
-                                  rules.source_system, area.path("results/ingestion_log"))
-        landed = int(ingestion.agg(F.sum("rows")).first()[0] or 0)
-        batch = bronze.BronzeBatch(spark, area.bronze, run_id)
-        silver_store, gold_store, _, _ = build_layers(spark, batch, area, rules)
-        export_by_month(spark, gold_store.path("kpi_daily_sales"), area.export)
-        results = run_checks(spark, batch, _BronzeExists(spark, area.bronze), silver_store, gold_store,
-                             area.store("results", spark), run_time)
-        if gate_passed(results):
-            tables = {("gold", t): gold_store.read(t) for t in GOLD_TABLES}
-            tables.update({("evidence", k): v for k, v in results.items()})
-            tables[("evidence", "run_history")] = log.history()
-            copy_tables(spark, area.published, tables)
-            status = "success"
-    finally:
-        log.close_run(run_id, status, len(SOURCE_TABLES), landed, clock())
-    history = log.history().where(F.col("run_id") == run_id)
-    return history.select(
+    run_id, started = log.open_or_resume(execution_mode, orchestrator, clock())
+    ingestion = bronze.ingest(spark, source, SOURCE_TABLES, area.bronze, run_id, started,
+                              rules.source_system, area.path("results/ingestion_log"))
+    landed = int(ingestion.agg(F.sum("rows")).first()[0] or 0)
+    batch = bronze.BronzeBatch(spark, area.bronze, run_id)
+    silver_store, gold_store, _, _ = build_layers(spark, batch, area, rules)
+    export_by_month(spark, gold_store.path("kpi_daily_sales"), area.export)
+    results = run_checks(spark, batch, silver_store, gold_store, area.store("results", spark), started, minimums, expected)
+    failed = quality.failed_names(results)
+    if not failed:
+        publish(spark, area, gold_store, results, log.history())
+    log.close_run(run_id, "failed" if failed else "success", len(SOURCE_TABLES), landed, clock())
+    if fail:
+        quality.enforce(failed)
+    return log.history().where(F.col("run_id") == run_id).select(
         "run_id", "pipeline_status", "tables_processed", "records_processed", "started_at", "finished_at",
         "duration_seconds",
     )
 
 
-class _BronzeExists:
-    """Existence of raw tables in the bronze area (for the tables-exist checks)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def exists(self, table: str) -> bool:
-        from mercato.sources.tables import table_exists
-
-        return table_exists(self.spark, bronze.table_root(self.root, table))
-
-
 # ---------------------------------------------------------------- jobs
 
 def daily_retail_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily run over the exported source tables, in a fresh run area."""
+    """The closing row of the daily run over the exported source tables, in a fresh run area."""
     area = RunArea(new_work_dir(spark, "daily"))
-    return daily_retail_run(spark, SourceTables(spark, source_dir), area)
+    return daily_retail_run(spark, SourceTables(spark, source_dir), area, fail=False)
 
 
 def bronze_landing_job(spark: SparkSession, source_dir: str, batch_id: str = "batch-1",
@@ -232,15 +230,9 @@ def partitioned_kpi_export_job(spark: SparkSession, source_dir: str) -> DataFram
     return report.select("year", "month", "row_count")
 
 
-def publish_gold_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build, check, and publish the gold and result tables only if every check passed."""
-    from mercato.sources.publish import publish_tables
-
-    area = RunArea(new_work_dir(spark, "publish"))
-    source = SourceTables(spark, source_dir)
+def publish_from(spark: SparkSession, source, history: DataFrame, area: RunArea) -> DataFrame:
+    """Build the layers from ``source``, check them, and publish them only if every check passed."""
     silver_store, gold_store, _, _ = build_layers(spark, source, area)
-    results = run_checks(spark, source, source, silver_store, gold_store, area.store("results", spark),
+    results = run_checks(spark, source, silver_store, gold_store, area.store("results", spark),
                          dt.datetime.now(dt.timezone.utc))
-    tables = {("gold", t): gold_store.read(t) for t in GOLD_TABLES}
-    tables.update({("evidence", k): v for k, v in results.items()})
-    return publish_tables(spark, area.published, tables, gate_passed(results))
+    return publish(spark, area, gold_store, results, history)

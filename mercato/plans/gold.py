@@ -8,6 +8,8 @@ reads it back, so it is never recomputed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,8 +215,8 @@ def supplier_return_rates(product_rates: DataFrame, products_dim: DataFrame) ->
 
     Built on the per-product rates (every return status counted, never
     capped), so both sides are already one row per product before the
-    supplier lookup; products without a known supplier form the null
-    supplier row.  The work after the per-product aggregates is bounded by
+    supplier lookup; products without a supplier form one row with a null
+    id, and an id missing from the supplier table keeps a row of its own.  The work after the per-product aggregates is bounded by
     the catalogue, not by the sales lines.
     """
     with_supplier = lookup_join(
@@ -278,9 +280,9 @@ def fact_rfm(sales_fact: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataF
     ascending; ties by ascending member id.  Each score is an exact global
     rank computed across many tasks, not a single-task window.
     """
-    measures = rfm_measures(sales_fact, rules)
-    # The three ranks are independent narrow computations over the same
-    # measures (one shared exchange), joined back on the unique member id.
+    # The measures are written once; the three ranks read one row per member, not the sales.
+    store = LayerStore(sales_fact.sparkSession, new_work_dir(sales_fact.sparkSession, "rfm"))
+    measures = store.write("measures", rfm_measures(sales_fact, rules))
     specs = (("recency_days", "r_score", False), ("frequency", "f_score", True), ("monetary", "m_score", True))
     scored = measures
     for value, score, ascending in specs:
@@ -335,18 +337,19 @@ def kpi_daily_sales(
 
 
 def approx_daily_transactions(
-    sales_fact: DataFrame, stores_dim: DataFrame, products_dim: DataFrame, relative_sd: float = 0.01
+    sales_fact: DataFrame, stores_dim: DataFrame, products_dim: DataFrame, log_registers: int = 14
 ) -> DataFrame:
     """Daily groups of the KPI table with HyperLogLog distinct transactions and exact net.
 
-    ``approx_count_distinct`` keeps a fixed-size sketch per group, so it
-    needs no (key, sale id) shuffle the exact distinct count requires.
+    The sketch lists the ids of a small group, so its count is exact, and has
+    2**14 registers for a large one (standard error below 1%).  It is of bounded
+    size, so it needs no (key, sale id) shuffle the exact distinct count requires.
     """
     lines = lookup_join(sales_fact, stores_dim, ["store_id"], ["country"])
     lines = lookup_join(lines, products_dim, ["product_id"], ["category"])
     return group_aggregate(
         lines, ["sale_date", "country", "channel", "category"],
-        F.approx_count_distinct("sale_id", relative_sd).cast("double").alias("transactions_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sale_id", log_registers)).cast("double").alias("transactions_approx"),
         F.sum("net").cast(MONEY_TYPE).alias("net_sales"),
     )
 
@@ -544,8 +547,10 @@ def model_for(
     return GoldModel(SilverTables(SourceTables(spark, source_dir)), rules, store)
 
 
-def write_gold_layer(spark: SparkSession, model: GoldModel, store: LayerStore) -> DataFrame:
-    """Write the nine gold tables in dependency order; report rows per table.
+def write_gold_layer(
+    spark: SparkSession, model: GoldModel, store: LayerStore, tables: Sequence[str] = GOLD_TABLES
+) -> DataFrame:
+    """Write the nine gold tables (or the given ones) in dependency order; report rows per table.
 
     The three dimensions first, then the sales fact, which is read back from
     storage and reused by the five tables built on it; tables of one step
@@ -554,11 +559,11 @@ def write_gold_layer(spark: SparkSession, model: GoldModel, store: LayerStore) -
     steps = (GOLD_TABLES[:3], GOLD_TABLES[3:4], GOLD_TABLES[4:])
     counts: dict[str, int] = {}
     for step in steps:
-        written = store.write_many({name: model[name] for name in step})
+        written = store.write_many({name: model[name] for name in step if name in tables})
         for name, (df, rows) in written.items():
             model.tables[name] = df
             counts[name] = rows
-    return spark.createDataFrame([(n, counts[n]) for n in GOLD_TABLES], "table_name string, row_count bigint")
+    return spark.createDataFrame([(n, counts[n]) for n in tables], "table_name string, row_count bigint")
 
 
 def gold_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -574,10 +579,11 @@ _REUSES_SALES = ("fact_inventory", "fact_returns", "fact_rfm")
 
 def _gold_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return model_for(spark, source_dir, persist_sales=name in _REUSES_SALES)[name]
+        table = model_for(spark, source_dir, persist_sales=name in _REUSES_SALES)[name]
+        return LayerStore(spark, new_work_dir(spark, "gold")).write(name, table)
 
     job.__name__ = f"{name}_job"
-    job.__doc__ = f"The gold {name} table built from the source export at ``source_dir``."
+    job.__doc__ = f"The written gold {name} table built from the source export at ``source_dir``."
     return job
 
 

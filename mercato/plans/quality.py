@@ -16,6 +16,7 @@ The three rule families treat nulls differently, on purpose:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,7 +27,6 @@ from pyspark.sql.types import DoubleType, FloatType
 from mercato.config import (
     DEFAULT_RULES,
     GENDERS,
-    GOLD_TABLES,
     SALES_CHANNELS,
     SILVER_TABLES,
     SOURCE_TABLES,
@@ -83,14 +83,16 @@ def check_min_rows(raw: dict[str, DataFrame], minimums: dict[str, int]) -> DataF
 ROW_COUNT_TABLES = ("dim_products", "dim_stores", "dim_customers", "fact_sales", "fact_inventory", "fact_returns")
 
 
-def check_row_counts(gold: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:
-    """PASS when each of six gold tables has exactly its expected row count."""
+def check_row_counts(
+    gold: dict[str, DataFrame], expected: dict[str, int], tables: Sequence[str] = ROW_COUNT_TABLES
+) -> DataFrame:
+    """PASS when each of six gold tables (or the given ones) has exactly its expected row count."""
     parts = [
         _count_row(gold[name], name).select(
             "table_name", "row_count", F.lit(int(expected[name])).cast("bigint").alias("expected"),
             _status(F.col("row_count") == int(expected[name])).alias("status"),
         )
-        for name in ROW_COUNT_TABLES
+        for name in tables
     ]
     return _union(parts)
 
@@ -105,13 +107,16 @@ FOREIGN_KEYS = (
 )
 
 
-def check_foreign_keys(gold: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose key is null or has no parent, for five fact-to-parent keys."""
+def check_foreign_keys(gold: dict[str, DataFrame], keys: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
+    """Rows whose key is null or has no parent, for five fact-to-parent keys (or the given ones).
+
+    Rows are counted per key first, so a best-selling product is one row of the anti-join.
+    """
     parts = []
-    for child, fk, parent, pk in FOREIGN_KEYS:
-        orphans = orphan_rows(gold[child].select(fk), gold[parent], fk, pk)
+    for child, fk, parent, pk in keys:
+        orphans = orphan_rows(gold[child].groupBy(fk).agg(F.count(F.lit(1)).alias("rows")), gold[parent], fk, pk)
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+            orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphans")).select(
                 F.lit(f"{child}.{fk}").alias("check_name"), "orphans",
                 _status(F.col("orphans") == 0).alias("status"),
             )
@@ -151,18 +156,22 @@ BUSINESS_RULE_TABLES = {
 
 
 def check_business_rules(gold: dict[str, DataFrame], rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Six business rules; an empty table passes all but the anonymous-customer rule."""
-    anon = gold["dim_customers"].agg(
-        F.count_if(F.col("member_id") == rules.anonymous_member_id).alias("present")
-    ).select(
-        F.lit("anonymous_customer").alias("check_name"),
-        _status(F.col("present") > 0).alias("status"),
-        F.when(F.col("present") > 0, 0).otherwise(1).cast("bigint").alias("violations"),
-    )
+    """Six business rules; an empty table passes all but the anonymous-customer rule.
+
+    Rules of tables that ``gold`` lacks are left out.
+    """
+    parts = []
+    if "dim_customers" in gold:
+        present = F.count_if(F.col("member_id") == rules.anonymous_member_id).alias("present")
+        parts.append(gold["dim_customers"].agg(present).select(
+            F.lit("anonymous_customer").alias("check_name"),
+            _status(F.col("present") > 0).alias("status"),
+            F.when(F.col("present") > 0, 0).otherwise(1).cast("bigint").alias("violations"),
+        ))
     by_table: dict[str, list[tuple[str, Column]]] = {}
     for name, (table, rule) in business_rules().items():
-        by_table.setdefault(table, []).append((name, rule))
-    parts = [anon]
+        if table in gold:
+            by_table.setdefault(table, []).append((name, rule))
     for table, named in by_table.items():
         # One aggregation per table for all of its rules.
         counts = gold[table].agg(
@@ -179,14 +188,15 @@ def quality_gate_results(
     spark: SparkSession,
     found: dict[str, dict[str, bool]],
     raw: dict[str, DataFrame],
-    gold: dict[str, DataFrame] | None,
+    gold: dict[str, DataFrame],
     minimums: dict[str, int],
     expected: dict[str, int],
 ) -> DataFrame:
     """The 47 check rows: tables exist (23), min rows (7), row counts (6), keys (5), rules (6).
 
-    When a gold table is missing, the count, key and rule checks that need
-    it become FAIL rows instead of raising.
+    ``gold`` holds the tables that exist.  The count, key and rule checks that
+    need a missing one (or an expected count that is not known) become FAIL
+    rows; all others are computed.
     """
     exist = check_tables_exist(spark, found).select(
         F.lit("tables_exist").alias("check_group"),
@@ -199,48 +209,52 @@ def quality_gate_results(
         F.lit("min_rows").alias("check_group"), F.col("table_name").alias("check_name"), "table_name", "status",
         F.format_string("rows=%d, minimum=%d", "row_count", "minimum").alias("detail"),
     )
-    parts = [exist, mins]
-    gold_ok = gold is not None and all(found.get("gold", {}).get(t, False) for t in GOLD_TABLES)
-    if gold_ok:
-        parts.append(check_row_counts(gold, expected).select(
+    parts = [exist, mins] if raw else [exist]
+    counted = [t for t in ROW_COUNT_TABLES if t in gold and t in expected]
+    keys = [k for k in FOREIGN_KEYS if k[0] in gold and k[2] in gold]
+    if counted:
+        parts.append(check_row_counts(gold, expected, counted).select(
             F.lit("row_counts").alias("check_group"), F.col("table_name").alias("check_name"), "table_name",
             "status", F.format_string("rows=%d, expected=%d", "row_count", "expected").alias("detail"),
         ))
-        parts.append(check_foreign_keys(gold).select(
+    if keys:
+        parts.append(check_foreign_keys(gold, keys).select(
             F.lit("foreign_keys").alias("check_group"), "check_name",
             F.split("check_name", r"\.").getItem(0).alias("table_name"), "status",
             F.format_string("orphans=%d", "orphans").alias("detail"),
         ))
+    if any(t in gold for t in BUSINESS_RULE_TABLES.values()):
         table_of = F.create_map(*[F.lit(x) for kv in BUSINESS_RULE_TABLES.items() for x in kv])
         parts.append(check_business_rules(gold).select(
             F.lit("business_rules").alias("check_group"), "check_name",
             F.element_at(table_of, F.col("check_name")).alias("table_name"), "status",
             F.format_string("violations=%d", "violations").alias("detail"),
         ))
-    else:
-        missing_rows = (
-            [("row_counts", t, t) for t in ROW_COUNT_TABLES]
-            + [("foreign_keys", f"{c}.{k}", c) for c, k, _, _ in FOREIGN_KEYS]
-            + [("business_rules", n, t) for n, t in BUSINESS_RULE_TABLES.items()]
-        )
+    missing = (
+        [("row_counts", t, t) for t in ROW_COUNT_TABLES if t not in counted]
+        + [("foreign_keys", f"{k[0]}.{k[1]}", k[0]) for k in FOREIGN_KEYS if k not in keys]
+        + [("business_rules", n, t) for n, t in BUSINESS_RULE_TABLES.items() if t not in gold]
+    )
+    if missing:
         parts.append(_rows(
-            spark, [(g, n, t, FAIL, "gold layer incomplete") for g, n, t in missing_rows],
+            spark, [(g, n, t, FAIL, "a table that the check needs is missing") for g, n, t in missing],
             "check_group string, check_name string, table_name string, status string, detail string",
         ))
     return _union(parts)
 
 
-def failed_checks(results: DataFrame, name_col: str = "check_name", ok: Column | None = None) -> list[str]:
-    """Names of failed result rows (a small, bounded collect)."""
-    cond = (F.col("status") == FAIL) if ok is None else ~ok
-    return [r[0] for r in results.where(cond).select(name_col).collect()]
+def failed_names(results: dict[str, DataFrame]) -> list[str]:
+    """Names of the failed checks and expectations among written results (at most one per rule)."""
+    checks = results["check_results"].where(F.col("status") == FAIL).select(F.concat_ws(".", "check_group", "check_name"))
+    missed = results["expectation_results"].where(~F.coalesce(F.col("success"), F.lit(False)))
+    missed = missed.select(F.concat_ws(".", "table_name", "expectation", "column"))
+    return sorted(r[0] for r in checks.union(missed).collect())
 
 
-def enforce(results: DataFrame, what: str, name_col: str = "check_name", ok: Column | None = None) -> None:
-    """Raise :class:`QualityGateError` naming every failed row; call it after writing results."""
-    failed = failed_checks(results, name_col, ok)
+def enforce(failed: list[str]) -> None:
+    """Raise :class:`QualityGateError` naming everything that failed; call it after writing results."""
     if failed:
-        raise QualityGateError(f"{what} failed: {', '.join(sorted(failed))}")
+        raise QualityGateError(f"failed: {', '.join(failed)}")
 
 
 # ---------------------------------------------------------------- expectations

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.config import DEFAULT_RULES, RetailRules
@@ -25,6 +25,7 @@ from mercato.functions import (
     parse_decimal,
     parse_integral_id,
 )
+from mercato.operators import drop_duplicate_rows
 from mercato.plans import gold
 from mercato.plans.silver import (
     age_midpoints,
@@ -33,7 +34,8 @@ from mercato.plans.silver import (
     standard_country,
     store_type_label,
 )
-from mercato.sources.tables import SourceTables
+from mercato.session import new_work_dir
+from mercato.sources.tables import LayerStore, SourceTables
 
 # Date columns of the raw tables, per table.
 DATE_COLUMNS = {
@@ -173,16 +175,18 @@ def numeric_parse_outcomes(source: SourceTables) -> DataFrame:
     )
 
 
-def drop_duplicate_sales(sales: DataFrame) -> DataFrame:
-    """Raw sales lines with exact repeats removed (every column compared, nulls equal)."""
-    from mercato.operators import drop_duplicate_rows
+def drop_duplicate_sales(sales: DataFrame, store: LayerStore) -> DataFrame:
+    """Write raw sales lines without exact repeats (every column compared, nulls equal).
 
-    return drop_duplicate_rows(sales)
-
-
-def removed_copies(before: DataFrame, after: DataFrame) -> int:
-    """How many copies a de-duplication removed (two counts, run as one job each)."""
-    return before.count() - after.count()
+    The table ``removed_copies`` beside them says how many rows came in, stayed and went.
+    """
+    spark, seen = sales.sparkSession, Observation("sales_lines")
+    counted = sales.observe(seen, F.count(F.lit(1)).alias("rows"))
+    kept, rows = store.write_counted("sales_lines", drop_duplicate_rows(counted))
+    before = int(seen.get["rows"])
+    report = spark.createDataFrame([(before, rows, before - rows)], "input_rows long, output_rows long, removed long")
+    store.write("removed_copies", report)
+    return kept
 
 
 # ---------------------------------------------------------------- jobs
@@ -304,7 +308,8 @@ def numeric_parse_outcomes_job(spark, source_dir):
 
 
 def drop_duplicate_sales_job(spark, source_dir):
-    return drop_duplicate_sales(SourceTables(spark, source_dir)["pos_transactions"])
+    store = LayerStore(spark, new_work_dir(spark, "deduplicated"))
+    return drop_duplicate_sales(SourceTables(spark, source_dir)["pos_transactions"], store)
 
 
 JOBS = {

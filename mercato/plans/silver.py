@@ -7,6 +7,8 @@ merges rows, so each silver table has exactly its raw table's row count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from mercato.config import (
     DEFAULT_ZONE,
     DISTRIBUTION_ZONES,
     RETURN_REASONS,
-    SILVER_NAMES,
+    SILVER_TABLES,
     SOURCE_TABLES,
     STORE_TYPE_LABELS,
 )
@@ -36,7 +38,7 @@ from mercato.functions import (
     title_case,
 )
 from mercato.functions.parse import MONEY_TYPE
-from mercato.operators import resolve_key, table_max
+from mercato.operators import resolve_key
 from mercato.session import new_work_dir
 from mercato.sources.tables import LayerStore, SourceTables
 
@@ -165,8 +167,9 @@ def silver_members(raw: DataFrame) -> DataFrame:
         parse_date("last_purchase_on", stripped=True).alias("last_purchase_on"),
     )
     medians = channel_medians(base)
-    overall = base.agg(F.median("age_midpoint")).scalar()
-    anchor = table_max(base, "last_purchase_on")
+    # One pass gives both figures that all rows share.
+    shared = base.agg(F.struct(F.median("age_midpoint").alias("age"), F.max("last_purchase_on").alias("latest"))).scalar()
+    overall, anchor = shared["age"], shared["latest"]
     imputed = F.coalesce(F.col("age_midpoint"), F.col("channel_median"), overall)
     tenure = F.datediff(anchor, F.col("registered_on")).cast("bigint")
     return base.join(medians, "preferred_channel", "left").select(
@@ -298,28 +301,29 @@ class SilverTables:
         raise KeyError(name)
 
 
-def write_silver_layer(spark: SparkSession, source: SourceTables, store: LayerStore) -> DataFrame:
-    """Build and replace the seven silver tables; report rows per table.
+def write_silver_layer(
+    spark: SparkSession, source: SourceTables, store: LayerStore, tables: Sequence[str] = SILVER_TABLES
+) -> DataFrame:
+    """Build and replace the seven silver tables (or the given ones); report rows per table.
 
     Members are written before sales, which resolve against them; the other
     tables are independent and are written concurrently.
     """
     silver = SilverTables(source)
-    first = store.write_many({"members": silver["members"]})
-    rest = store.write_many({
-        SILVER_NAMES[t]: silver[SILVER_NAMES[t]] for t in SOURCE_TABLES if SILVER_NAMES[t] != "members"
-    })
+    first = store.write_many({name: silver[name] for name in tables if name == "members"})
+    rest = store.write_many({name: silver[name] for name in tables if name != "members"})
     written = {**first, **rest}
-    counts = [(SILVER_NAMES[t], written[SILVER_NAMES[t]][1]) for t in SOURCE_TABLES]
+    counts = [(name, written[name][1]) for name in tables]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def _silver_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return SilverTables(SourceTables(spark, source_dir))[name]
+        table = SilverTables(SourceTables(spark, source_dir))[name]
+        return LayerStore(spark, new_work_dir(spark, "silver")).write(name, table)
 
     job.__name__ = f"silver_{name}_job"
-    job.__doc__ = f"The silver {name} table cleaned from the source export at ``source_dir``."
+    job.__doc__ = f"The written silver {name} table cleaned from the source export at ``source_dir``."
     return job
 
 

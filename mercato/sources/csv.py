@@ -23,11 +23,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder with its declared schema (no inference pass).
 
-    A value that does not fit its declared type (an id that is not a
+    Text may hold line breaks, so a file is read by one task; the writer makes
+    as many files as there are partitions.  A value that does not fit its declared type (an id that is not a
     number) stops the read instead of becoming a silent null.
     """
     return (
         spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST").option("encoding", "UTF-8").csv(path)
+        .option("multiLine", True).option("mode", "FAILFAST").option("encoding", "UTF-8").csv(path)
     )

@@ -1,58 +1,109 @@
-"""The daily run: resume after a stop, one bronze copy per batch, identical gold on rerun."""
+"""The daily run: restarts, gates that name what failed, and publishing."""
 
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
+import pytest
 
-from mercato.config import GOLD_TABLES, SOURCE_TABLES
-from mercato.plans import daily, quality
+from mercato.config import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES
+from mercato.plans import daily, quality, quality_jobs
 from mercato.plans.runs import RunLog
+from mercato.schemas import RAW_SCHEMAS
 from mercato.sources import bronze
-from mercato.sources.tables import LayerStore, SourceTables
 
+LATE = dt.datetime(2025, 6, 14, 23, 50, tzinfo=dt.timezone.utc)
+NEXT_DAY = dt.datetime(2025, 6, 15, 1, 0, tzinfo=dt.timezone.utc)
 
-def test_resumed_run_reuses_its_batch_and_rerun_gives_same_gold(spark, tmp_path):
-    source_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-    source = SourceTables(spark, source_dir)
+
+class HandMadeSource:
+    """A small shop whose tables meet every rule; ``broken`` tables fail when read."""
+
+    def __init__(self, spark, missing=(), sales=()):
+        self.spark, self.missing, self.broken = spark, set(missing), set()
+        self.rows = {
+            "supplier_master": [(1, "Andes", "Peru", "3", "4.5", "true")],
+            "product_master": [(p, "07", f"Item {p}", "Bebidas", "Bebidas - Subcategoria 1", "Linea 1", 1, "10.00", "1.0", "unidad",
+                                "true", "2024-01-01") for p in (100, 101)],
+            "store_master": [(10, "Centro", "hypermarket", "Lima", "Peru", 900, "true", "2020-01-01")],
+            "loyalty_members": [(5, "2024-01-01", "Lima", "F", "26-35", "ecommerce", "true", "2025-06-01")],
+            "pos_transactions": [(s, "5", 10, 100 + s % 2, "2025-06-01", "10:00:00", "2", "10.00", "1.00", "cash", "ecommerce") for s in range(1, 5)]
+            + list(sales),
+            "stock_snapshots": [(1, 100, 10, "2025-06-01", "50", "0", "0", "5", "90")],
+            "product_returns": [(1, 1, 101, 10, "2025-06-03", "1", "DAMAGED", "ecommerce", "approved", "9.50")],
+        }
+
+    def exists(self, table):
+        return table not in self.missing
+
+    def __getitem__(self, table):
+        if table in self.broken:
+            raise OSError(f"cannot read {table}")
+        return self.spark.createDataFrame(self.rows[table], RAW_SCHEMAS[table])
+
+
+def landed(spark, area):
+    return [(r.batch_id, r.rows) for r in bronze.list_batches(spark, area.bronze, ["pos_transactions"]).collect()]
+
+
+def test_clean_source_publishes_everything(spark, tmp_path):
     area = daily.RunArea(str(tmp_path / "area"))
-    log = RunLog(spark, area.history)
-    # A run that stopped after landing part of its batch.
-    stopped = log.open_run("batch", "scheduler", dt.datetime(2025, 6, 15, 2, 0, tzinfo=dt.timezone.utc))
-    bronze.land_batch(source["pos_transactions"], area.bronze, "pos_transactions", stopped,
-                      dt.datetime.now(dt.timezone.utc), "retail_source")
-    first = daily.daily_retail_run(spark, source, area).collect()
-    assert [r.run_id for r in first] == [stopped]
-    raw_rows = sum(source[t].count() for t in SOURCE_TABLES)
-    assert (first[0].pipeline_status, first[0].tables_processed, first[0].records_processed) == ("failed", 7, raw_rows)
-    batches = bronze.list_batches(spark, area.bronze, ["pos_transactions"]).collect()
-    assert [(b.batch_id, b.rows) for b in batches] == [(stopped, source["pos_transactions"].count())]
-    assert not os.path.exists(area.published)  # the gate failed, so nothing was published
-    gold_before = {t: sorted(map(tuple, LayerStore(spark, area.path("gold")).read(t).collect())) for t in GOLD_TABLES}
-    second = daily.daily_retail_run(spark, source, area).collect()
-    assert second[0].run_id != stopped
-    gold_after = {t: sorted(map(tuple, LayerStore(spark, area.path("gold")).read(t).collect())) for t in GOLD_TABLES}
-    assert gold_after == gold_before
-    results = area.store("results", spark)
-    assert results.read("check_results").count() == 47
-    assert results.read("expectation_results").count() == 14
-    statuses = {r.pipeline_status for r in log.history().collect()}
-    assert statuses == {"failed"}
-
-
-def test_gate_with_missing_gold_reports_fail_rows(spark):
-    raw = {t: spark.range(3) for t in SOURCE_TABLES}
-    found = {
-        "bronze": {t: True for t in SOURCE_TABLES},
-        "silver": {t: True for t in ("suppliers", "products", "stores", "members", "sales", "stock", "returns")},
-        "gold": {t: t != "fact_sales" for t in GOLD_TABLES},
+    row = daily.daily_retail_run(spark, HandMadeSource(spark), area).first()
+    assert (row.pipeline_status, row.tables_processed, row.records_processed) == ("success", 7, 11)
+    files = area.store("results", spark).read("manifest").collect()
+    tables = {(r.container_name, r.blob_name.split("/")[0]) for r in files}
+    evidence = ("quality_gate", "expectation_suite", "error_table", "run_history")
+    assert tables == {("gold", t) for t in GOLD_TABLES} | {("evidence", t) for t in evidence}
+
+
+@pytest.mark.parametrize("stop", ["exception", "kill"])
+def test_a_stopped_run_resumes_the_next_day_with_one_bronze_copy(spark, tmp_path, stop):
+    area, source = daily.RunArea(str(tmp_path / "area")), HandMadeSource(spark)
+    if stop == "exception":
+        # The extract fails after other tables have landed.
+        source.broken = {"product_returns"}
+        with pytest.raises(OSError):
+            daily.daily_retail_run(spark, source, area, clock=lambda: LATE)
+        source.broken = set()
+        stopped = RunLog(spark, area.history).history().first().run_id
+    else:
+        # A killed process leaves a start event and part of its batch.
+        stopped = RunLog(spark, area.history).open_run("batch", "scheduler", LATE)
+        bronze.land_batch(source["pos_transactions"], area.bronze, "pos_transactions", stopped, LATE, "retail_source")
+    row = daily.daily_retail_run(spark, source, area, clock=lambda: NEXT_DAY).first()
+    assert (row.run_id, row.pipeline_status, row.records_processed) == (stopped, "success", 11)
+    assert landed(spark, area) == [(stopped, 4)]
+    assert area.store("gold", spark).read("fact_sales").count() == 4
+
+
+def test_a_failed_gate_writes_results_then_names_the_checks(spark, tmp_path):
+    orphan = (9, "5", 10, 999, "2025-06-01", "10:00:00", "1", "10.00", "0", "cash", "ecommerce")
+    area, source = daily.RunArea(str(tmp_path / "area")), HandMadeSource(spark, sales=[orphan])
+    with pytest.raises(quality.QualityGateError) as error:
+        daily.daily_retail_run(spark, source, area)
+    assert str(error.value) == "failed: row_counts.fact_sales"
+    assert area.store("results", spark).read("check_results").count() == 47
+    assert RunLog(spark, area.history).history().first().pipeline_status == "failed"
+    assert not (tmp_path / "area/published").exists()
+    # With the configured count the same data passes, as a run of its own.
+    row = daily.daily_retail_run(spark, source, area, expected={**daily.expected_row_counts(source), "fact_sales": 4}).first()
+    assert row.pipeline_status == "success" and len(landed(spark, area)) == 2
+
+
+def test_a_missing_raw_table_fails_only_the_checks_that_need_it(spark, tmp_path):
+    area, source = daily.RunArea(str(tmp_path / "area")), HandMadeSource(spark, missing=["stock_snapshots"])
+    silver, gold, _, _ = daily.build_layers(spark, source, area)
+    results = daily.run_checks(spark, source, silver, gold, area.store("results", spark), LATE)
+    assert results["check_results"].groupBy("check_group").count().count() == 5
+    failed = {(r.check_group, r.check_name) for r in results["check_results"].where("status = 'FAIL'").collect()}
+    assert failed == {
+        ("tables_exist", "bronze.stock_snapshots"), ("tables_exist", "silver.stock"), ("tables_exist", "gold.fact_inventory"),
+        ("row_counts", "fact_inventory"), ("foreign_keys", "fact_inventory.product_id"),
+        ("business_rules", "coverage_present"), ("business_rules", "alert_needs_consumption"),
     }
-    gate = quality.quality_gate_results(spark, found, raw, None, daily.DEFAULT_MINIMUMS, {})
-    rows = gate.collect()
-    assert len(rows) == 47
-    by_group = {}
-    for r in rows:
-        by_group.setdefault(r.check_group, []).append(r.status)
-    assert len(by_group["tables_exist"]) == 23 and by_group["tables_exist"].count("FAIL") == 1
-    assert all(s == "FAIL" for g in ("row_counts", "foreign_keys", "business_rules") for s in by_group[g])
-    assert gate.where(F.col("check_name") == "gold.fact_sales").first().status == "FAIL"
+
+
+def test_existence_job_reports_missing_tables(spark, tmp_path):
+    for table in set(SOURCE_TABLES) - {"store_master"}:
+        HandMadeSource(spark)[table].write.parquet(str(tmp_path / f"{table}.parquet"))
+    rows = quality_jobs.check_tables_exist_job(spark, str(tmp_path)).collect()
+    assert len(rows) == len(SOURCE_TABLES) + len(SILVER_TABLES) + len(GOLD_TABLES)
+    assert {r.table_name for r in rows if r.status == "FAIL"} >= {"store_master", "stores", "dim_stores", "fact_sales"}

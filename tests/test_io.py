@@ -12,7 +12,8 @@ from mercato.sources import bronze
 from mercato.sources.csv import read_csv, write_csv
 from mercato.sources.export import export_by_month
 from mercato.sources.jdbc import JdbcSource, MissingCredentialError
-from mercato.sources.publish import PublishBlocked, copy_tables, manifest, publish_tables
+from mercato.sources.publish import copy_tables, write_manifest
+from mercato.sources.tables import LayerStore
 from mercato.streaming import land_stream, read_landed, run_until_caught_up, sales_file_stream
 
 T1 = dt.datetime(2025, 6, 9, 2, 0, tzinfo=dt.timezone.utc)
@@ -57,28 +58,36 @@ def test_csv_round_trip(spark, tmp_path):
 
 
 def test_partitioned_export_reruns_without_doubling(spark, tmp_path):
-    kpi = spark.createDataFrame([(dt.date(2026, 1, 1), 100.0), (dt.date(2026, 2, 1), 200.0)], "sale_date date, net_sales double")
+    days = [dt.date(2024, 12, 30), dt.date(2024, 12, 31), dt.date(2025, 1, 1), dt.date(2025, 1, 31), dt.date(2025, 10, 2)]
+    kpi = spark.createDataFrame([(d, c, 7.25 * i) for i, d in enumerate(days) for c in ("Chile", "Peru")],
+                                "sale_date date, country string, net_sales double").coalesce(1)
     kpi_path, out = str(tmp_path / "kpi"), str(tmp_path / "export")
     kpi.write.parquet(kpi_path)
     for _ in range(2):
-        report = {(r.year, r.month): (r.row_count, r.files) for r in export_by_month(spark, kpi_path, out).collect()}
-        assert report == {(2026, 1): (1, 1), (2026, 2): (1, 1)}
+        report = {(r.year, r.month): r.row_count for r in export_by_month(spark, kpi_path, out).collect()}
+        assert report == {(2024, 12): 4, (2025, 1): 4, (2025, 10): 2}
+        assert spark.read.parquet(out).count() == 10
     with pytest.raises(FileNotFoundError):
         export_by_month(spark, str(tmp_path / "missing"), out)
 
 
-def test_publish_only_after_gate_and_manifest(spark, tmp_path):
-    root = str(tmp_path / "published")
-    tables = {("gold", "t1"): spark.range(3), ("evidence", "checks"): spark.range(2)}
-    with pytest.raises(PublishBlocked):
-        publish_tables(spark, root, tables, gate_passed=False)
-    assert not os.path.exists(root)
-    rows = {(r.destination, r.table_name): r.row_count for r in publish_tables(spark, root, tables, True).collect()}
-    assert rows == {("gold", "t1"): 3, ("evidence", "checks"): 2}
-    files = manifest(spark, root).collect()
-    assert {r.container_name for r in files} == {"gold", "evidence"}
-    assert all(r.status == "uploaded" and r.blob_name.split("/")[0] in ("t1", "checks") for r in files)
-    assert all(r.file_size_mb >= 0 for r in files)
+def test_manifest_lists_files_and_counts_them(spark, tmp_path):
+    root, store = str(tmp_path / "published"), LayerStore(spark, str(tmp_path / "results"))
+    tables = {("gold", "t1"): spark.range(3).repartition(2), ("evidence", "checks"): spark.range(2).coalesce(1)}
+    for _ in range(2):  # a second publication replaces the first
+        rows = {(r.destination, r.table_name): r.row_count for r in copy_tables(spark, root, tables).collect()}
+        assert rows == {("gold", "t1"): 3, ("evidence", "checks"): 2}
+    files = write_manifest(spark, root, store).collect()
+    assert all(r.status == "uploaded" and os.path.exists(f"{root}/{r.container_name}/{r.blob_name}") for r in files)
+    counts = {r.container_name: r.files for r in store.read("manifest_counts").collect()}
+    assert counts == {c: sum(r.container_name == c for r in files) for c in ("gold", "evidence")}
+
+
+def test_csv_keeps_line_breaks_in_text(spark, tmp_path):
+    schema = RAW_SCHEMAS["store_master"]
+    rows = [(1, 'Two\nlines, "quoted"', None, " padded ", "Perú", 5, "true", "2025-01-01"), (2, "\r\n", *[None] * 6)]
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), schema).collect())) == rows
 
 
 def test_stream_landing_survives_restart(spark, tmp_path):

@@ -1,32 +1,47 @@
 """Physical plans: no Cartesian or nested-loop joins and no Python UDFs in the retail queries."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.plans import gold, quality_jobs, reports, runs, silver
+from mercato.config import GOLD_TABLES, SILVER_TABLES
+from mercato.plans import gold, quality_jobs, reports, runs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 JOBS = [
-    silver.silver_members_job, silver.silver_sales_job, gold.dim_customers_job, gold.fact_inventory_job,
-    gold.fact_returns_job, gold.fact_rfm_job, reports.supplier_return_rates_job, gold.kpi_daily_sales_job, gold.kpi_top_products_job,
-    reports.latest_stock_position_job, reports.member_activity_cohorts_job, reports.member_key_resolution_job, reports.age_band_imputation_job,
-    reports.date_parse_outcomes_job, quality_jobs.check_foreign_keys_job, quality_jobs.check_business_rules_job,
-    quality_jobs.null_profile_job, runs.run_history_job, runs.volume_anomaly_job,
+    reports.supplier_return_rates_job, reports.latest_stock_position_job, reports.member_activity_cohorts_job,
+    reports.member_key_resolution_job, reports.age_band_imputation_job, reports.date_parse_outcomes_job,
+    quality_jobs.check_foreign_keys_job, quality_jobs.check_business_rules_job, quality_jobs.null_profile_job,
+    runs.run_history_job, runs.volume_anomaly_job,
 ]
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_plan_has_no_forbidden_operators(spark, job):
-    df = job(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(job(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001"))
+    assert not [op for op in FORBIDDEN if op in plan]
+
+
+@pytest.mark.parametrize("name", [*SILVER_TABLES, *GOLD_TABLES])
+def test_tables_scan_the_sales_no_more_than_needed(spark, name):
+    model = gold.model_for(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", persist_sales=False)
+    # The written measures of the RFM table hide their own plan.
+    table = gold.rfm_measures(model["fact_sales"]) if name == "fact_rfm" else (model if name in GOLD_TABLES else model.silver)[name]
+    plan = plan_of(table)
     assert not [op for op in FORBIDDEN if op in plan]
+    if name in ("sales", "fact_sales", "kpi_daily_sales", "kpi_top_products"):
+        assert len(re.findall(r"FileScan parquet .*pos_transactions", plan)) == 1
 
 
 def test_approximate_transactions_within_five_percent(spark):
-    source = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     approx = reports.approx_daily_transactions_job(spark, source)
     exact = gold.kpi_daily_sales_job(spark, source).select(
         "sale_date", "country", "channel", "category", "transactions", F.col("net_sales").alias("exact_net")

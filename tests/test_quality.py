@@ -38,25 +38,31 @@ def test_missing_table_gives_one_failed_row(spark):
     assert [(r.expectation, r.success, r.unexpected_count) for r in out] == [("table_exists", False, None)]
 
 
-def clean_facts(spark):
-    sales = spark.createDataFrame([(1, 100.0), (2, 250.0)], "member_id bigint, net double")
-    inventory = spark.createDataFrame([(5.0,), (10.0,)], "coverage_days double")
-    returns = spark.createDataFrame([(0.1,), (0.2,)], "return_rate double")
-    return {"fact_sales": sales, "fact_inventory": inventory, "fact_returns": returns}
+def facts(spark, sales, coverage, rates):
+    return {
+        "fact_sales": spark.createDataFrame(sales, "member_id bigint, net double"),
+        "fact_inventory": spark.createDataFrame([(c,) for c in coverage], "coverage_days double"),
+        "fact_returns": spark.createDataFrame([(r,) for r in rates], "return_rate double"),
+    }
 
 
-def test_error_table_clean_and_violations(spark):
+def test_error_table_counts_only_real_violations(spark):
     when = dt.datetime(2025, 6, 15, 2, 0)
-    out = quality.error_table(spark, clean_facts(spark), when).collect()
-    assert [(r.table_name, r.error_type, r.severity, r.records_affected) for r in out] == [
-        ("pipeline", "NO_ERRORS_DETECTED", "info", 0)
-    ]
-    bad = clean_facts(spark)
-    bad["fact_sales"] = spark.createDataFrame([(None, -1.0), (2, None)], "member_id bigint, net double")
-    out = {r.error_type: r.records_affected for r in quality.error_table(spark, bad, when).collect()}
-    assert out == {"NEGATIVE_NET_SALE": 1, "MISSING_MEMBER_ID": 1}
-    counts = quality.severity_counts(quality.error_table(spark, bad, when)).collect()
-    assert [(r.severity, r.errors) for r in counts] == [("high", 1), ("medium", 1)]
+
+    def errors(tables):
+        return {r.error_type: (r.table_name, r.severity, r.records_affected) for r in quality.error_table(spark, tables, when).collect()}
+
+    # Limits and unknown values are no violations.
+    edge = facts(spark, [(0, 0.0), (7, None)], [0.0, None], [0.0, 1.0, None])
+    assert errors(edge) == {"NO_ERRORS_DETECTED": ("pipeline", "info", 0)}
+    broken = facts(spark, [(None, -0.01), (None, 3.0), (4, -9.0)], [-1.0, 2.0], [1.01, -0.5, 0.5])
+    broken["fact_inventory"] = None
+    assert errors(broken) == {
+        "NEGATIVE_NET_SALE": ("fact_sales", "high", 2), "MISSING_MEMBER_ID": ("fact_sales", "medium", 2),
+        "INVALID_RETURN_RATE": ("fact_returns", "high", 2), "MISSING_TABLE": ("fact_inventory", "critical", 0),
+    }
+    counts = quality.severity_counts(quality.error_table(spark, broken, when)).collect()
+    assert [(r.severity, r.errors) for r in counts][0] == ("high", 2)
 
 
 def test_quality_summary_totals_add_up(spark):
