@@ -37,11 +37,12 @@ SEED = 17
 ZIPF_SHIFT, SMOOTHNESS = 100, 0.3
 # Once a unit has given two segmentations, rest of it below this share is not opened again.
 LEAST_REST = 1e-4
+SOLVED_UNITS = 10_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # An edge of a lattice: from a character to a later one, with its share among the edges there.
 # ``piece`` is an id, or the negative code point of a character that is written as bytes.
-EDGE = np.dtype([("at", np.int32), ("to", np.int32), ("piece", np.int32), ("upto", np.float64), ("log", np.float64)], align=True)
+EDGE = np.dtype([("at", np.int32), ("to", np.int32), ("piece", np.int32), ("upto", np.float32), ("log", np.float32)])
 
 
 @lru_cache(maxsize=2)
@@ -55,9 +56,13 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def _letters(chars: np.ndarray) -> np.ndarray:
+    return mix(chars.astype(np.uint64) + _STEP)
+
+
 def _substrings(chars: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` characters from each position on (zeros follow the last)."""
-    codes = mix(np.append(chars, np.zeros(size, np.uint32)).astype(np.uint64) + _STEP)
+    codes = _letters(np.append(chars, np.zeros(size, np.uint32)))
     out = np.zeros(len(chars), np.uint64)
     for k in range(size):
         out = out * _STEP + codes[k : k + len(chars)]
@@ -73,21 +78,22 @@ class Lattices:
         normal = [i for i in range(size) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
         self.byte = library.piece_to_id("<0x00>")
         self.pieces = {library.id_to_piece(i).replace("▁", " "): (i, (rank + ZIPF_SHIFT) ** -SMOOTHNESS) for rank, i in enumerate(normal)}
-        # By length in characters: sorted hashes of the pieces, with their ids and log-weights.
-        self.tables = {}
-        for length in sorted({len(p) for p in self.pieces}):
-            own = [p for p in self.pieces if len(p) == length]
+        # By length in characters: sorted hashes of all beginnings of pieces, and the piece that ends there (or -1).
+        begins = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
+        self.tables = []
+        for length in range(1, max(map(len, begins)) + 1):
+            own = [b for b in begins if len(b) == length]
             code = _substrings(_code_points("".join(own)), length)[::length]
             order = np.argsort(code)
-            ids, weights = (np.array([self.pieces[p][k] for p in own])[order] for k in (0, 1))
-            self.tables[length] = code[order], ids, np.log(weights)
+            ids, weights = np.array([self.pieces.get(b, (-1, 1.0)) for b in own]).T[:, order]
+            self.tables.append((code[order], ids.astype(np.int64), np.log(weights)))
         # Text is cut where no piece has the two bytes next to each other.
         self.joined = np.zeros((256, 256), bool)
         for piece in self.pieces:
             raw = np.frombuffer(piece.encode(), np.uint8)
             self.joined[raw[:-1], raw[1:]] = True
         self.joined[:, 0x80:0xC0] = True
-        self.memo = UnitMemo(self.solve, bound=250_000, fold_case=False)
+        self.memo = UnitMemo(self.solve, bound=200_000, fold_case=False)
 
     def find_units(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         cut = np.ones(len(data) + 1, bool)
@@ -100,17 +106,27 @@ class Lattices:
 
     def solve(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Edges of the lattice of each text, by position, with shares that sum over all ways on."""
+        # Some thousand units at a time keep the working arrays small.
+        parts = [self._solve(texts[at : at + SOLVED_UNITS]) for at in range(0, len(texts), SOLVED_UNITS)]
+        return np.concatenate([e for e, _ in parts]), np.concatenate([n for _, n in parts])
+
+    def _solve(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         chars = _code_points("".join(texts))
         length = np.array([len(t) for t in texts])
         unit = np.repeat(np.arange(len(texts)), length)
         left = np.cumsum(length)[unit] - np.arange(len(chars))  # characters up to the end of the unit
         found = []
-        for size, (codes, ids, weights) in self.tables.items():
-            start = np.flatnonzero(left >= size)
-            code = _substrings(chars, size)[start]
+        # Follow the beginnings of pieces from every character, one character further each time.
+        letters, start, code = _letters(chars), np.arange(len(chars)), np.zeros(len(chars), np.uint64)
+        for size, (codes, ids, weights) in enumerate(self.tables, 1):
+            inside = left[start] >= size
+            start, code = start[inside], code[inside]
+            code = code * _STEP + letters[start + size - 1]
             at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-            hit = codes[at] == code
-            found.append((start[hit], np.full(hit.sum(), size), ids[at[hit]], weights[at[hit]]))
+            known = codes[at] == code
+            start, code, at = start[known], code[known], at[known]
+            piece = ids[at] >= 0
+            found.append((start[piece], np.full(piece.sum(), size), ids[at[piece]], weights[at[piece]]))
         start, size, piece, weight = (np.concatenate(x) for x in zip(*found))
         bare = np.setdiff1d(np.arange(len(chars)), start)
         start, size = np.concatenate([start, bare]), np.concatenate([size, np.ones(len(bare), np.int64)])
@@ -155,13 +171,18 @@ def _uniform(code: np.ndarray) -> np.ndarray:
 class Paths:
     """One drawn segmentation of every unit: pieces by unit, and each unit's log-probability."""
 
-    def __init__(self, edges: np.ndarray, key: np.ndarray, nodes: np.ndarray, ends: np.ndarray, code: np.ndarray):
+    def __init__(self, edges: dict[str, np.ndarray], begin: np.ndarray, nodes: np.ndarray, ends: np.ndarray, code: np.ndarray):
         self.log = np.zeros(len(nodes))
         count = np.zeros(len(nodes), np.int64)
         steps, unit, node = [], np.arange(len(nodes)), nodes.copy()
         while len(unit):
             code = mix(code + _STEP)
-            at = np.searchsorted(key, node + np.minimum(_uniform(code), 1 - 1e-9), "right")
+            # The edges of a node are few: go on from its first until the draw is covered.
+            at, draw = begin[node], _uniform(code)
+            beyond = np.flatnonzero(draw > edges["upto"][at])
+            while len(beyond):
+                at[beyond] += 1
+                beyond = beyond[draw[beyond] > edges["upto"][at[beyond]]]
             self.log[unit] += edges["log"][at]
             steps.append((unit, edges["piece"][at]))
             count[unit] += 1
@@ -228,7 +249,8 @@ def sample_texts(column: pa.Array, keys: np.ndarray, lattices: Lattices, samples
     edges = memo.values[np.repeat(memo.starts[own] - edge_first[:-1], size) + np.arange(edge_first[-1])] if len(own) else np.empty(0, EDGE)
     length = np.maximum.reduceat(edges["to"], edge_first[:-1]) if len(own) else np.empty(0, np.int64)
     base = np.concatenate([[0], np.cumsum(length)])
-    key = np.repeat(base[:-1], size) + edges["at"] + edges["upto"]
+    start_of = np.concatenate([[0], np.cumsum(np.bincount(np.repeat(base[:-1], size) + edges["at"], minlength=base[-1]))])
+    columns = {name: np.ascontiguousarray(edges[name]) for name in ("to", "piece", "upto", "log")}
     nodes, ends = base[unit], base[unit + 1]
     row, first = units.row, units.first
     place = (np.arange(len(unit)) - first[:-1][row]).astype(np.uint64)
@@ -241,7 +263,7 @@ def sample_texts(column: pa.Array, keys: np.ndarray, lattices: Lattices, samples
     out: list[list[_Segments]] = [[] for _ in range(rows)]
     totals = np.zeros((samples, rows))
     for sample in range(samples):
-        fresh = Paths(edges, key, nodes, ends, noise(2 * sample))
+        fresh = Paths(columns, start_of, nodes, ends, noise(2 * sample))
         drawn.append(fresh)
         logs = fresh.log.copy()
         lost = np.zeros(len(unit))  # probability of segmentations of a unit that are used up
@@ -351,7 +373,7 @@ def sample_segmentations(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(model_path)
         for batch in batches:
-            for part in slices(batch, batch.column("text"), 4 * SLICE_BYTES):
+            for part in slices(batch, batch.column("text"), 2 * SLICE_BYTES):
                 codes = part.column("code").to_numpy().view(np.uint64)
                 found = sample_texts(part.column("text"), codes, lattices, samples)
                 rows = [(i, n, *s) for i, own in enumerate(found) for n, s in enumerate(own)]

@@ -42,7 +42,7 @@ def test_first_sample_and_inclusion_follow_the_probabilities():
         assert len({tuple(ids.tolist()) for ids, _, _ in own}) == len(own) == 3
         for ids, log, inclusion in own:
             way = tuple(ids.tolist())
-            assert math.isclose(log, math.log(exact[way]), abs_tol=1e-6)
+            assert math.isclose(log, math.log(exact[way]), abs_tol=1e-5)
             weighted[way] += exact[way] / inclusion
     for way, p in exact.items():
         assert abs(first[way] / runs - p) < 5 * math.sqrt(p * (1 - p) / runs) + 1e-3
