@@ -7,10 +7,10 @@ Jaccard similarity of their multisets.  Arrivals stop as soon as none can come
 before the latest first arrival of the text.
 
 Texts that agree in a whole band of registers are candidates.  Groups of copies
-may be huge, so members of a band are compared with a few leaders of it, never
-with each other: leaders are chosen anew for every band, and links through a
-common leader join their members.  Every candidate pair is verified on the full
-texts.
+may be huge, so the texts that meet in a band are first compared with a few
+leaders, drawn anew for every band; verified links join their members.  Where
+several groups still meet, more leaders follow until every pair of candidates
+is either in one group or compared on the full texts.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.decontamination import WORD_BYTES
@@ -31,7 +31,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 26 bands of 5 registers: a pair of similarity 0.8 is missed by all of them once in 30,000.
 BANDS, BAND_SIZE = 26, 5
-LEADERS = 4
+# Leaders of a band in the first round, and at most in a later one; each round has four times as many.
+LEADERS, MOST_LEADERS = 4, 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,6 +150,37 @@ def components(spark: SparkSession, links: DataFrame, path: str) -> DataFrame:
         state, number = now, number + 1
 
 
+def _next_pairs(waiting: DataFrame, roots: DataFrame | None, number: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Pairs of different groups to compare next, and the members that wait for a later round.
+
+    ``waiting`` has ``key``, ``band`` and ``code``.  A leader is compared with
+    all members of other groups, so it need not wait any longer.  Each pair of
+    groups has a member outside the largest group: leaders come from there.
+    """
+    spark, place = waiting.sparkSession, ["band", "code"]
+    if roots is None:
+        members = waiting.withColumn("root", F.col("key"))
+    else:
+        members = waiting.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    groups = members.groupBy(*place, "root").agg(F.count("*").alias("size")).groupBy(*place).agg(
+        F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups")
+    )
+    members.join(groups.where("groups > 1").drop("groups"), place).write.parquet(f"{path}/members-{number}")
+    members = spark.read.parquet(f"{path}/members-{number}")
+
+    drawn = Window.partitionBy(*place).orderBy(F.xxhash64("key", "band"), "key")
+    leaders = members.where("root <> largest").select(*place, "key", "root", F.row_number().over(drawn).alias("turn"))
+    most = min(LEADERS * 4**number, MOST_LEADERS)
+    leaders = leaders.where(F.col("turn") <= most).drop("turn")
+    lists = leaders.groupBy(*place).agg(F.collect_list(F.struct("key", "root")).alias("leaders"))
+    others = F.filter("leaders", lambda leader: leader["root"] != F.col("root"))
+    met = members.join(lists, place).select("key", F.explode(others).alias("leader")).select("key", F.col("leader.key").alias("leader"))
+    pairs = met.select(F.least("key", "leader").alias("left"), F.greatest("key", "leader").alias("right")).distinct()
+    # With fewer leaders than there may be, all members outside the largest group have led.
+    unfinished = members.select("key", *place).join(lists.where(F.size("leaders") == most), place, "left_semi")
+    return pairs, unfinished.join(leaders, ["key", *place], "left_anti")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of near copies of every document: ``key`` and ``class_id``, its smallest key.
 
@@ -167,23 +199,33 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, key: str = "
     # Equal texts go on as one, so a group of exact copies costs a partial aggregate and no pairs.
     known = sketches.where("key is not null and content is not null")
     texts = known.groupBy("content").agg(F.min("key").alias("key"), F.min_by("bands", "key").alias("bands"))
-    members = texts.select("key", F.posexplode("bands").alias("band", "code"))
-    salt = F.pmod(F.xxhash64("key", "band"), F.lit(LEADERS))
-    leaders = members.groupBy("band", "code", salt.alias("salt")).agg(F.min("key").alias("leader"), F.count("*").alias("size"))
-    leaders = leaders.groupBy("band", "code").agg(F.collect_list("leader").alias("leaders"), F.sum("size").alias("size"))
-    met = members.join(leaders.where("size > 1"), ["band", "code"]).select("key", F.explode("leaders").alias("leader"))
-    pairs = met.where("key <> leader").select(F.least("key", "leader").alias("left"), F.greatest("key", "leader").alias("right")).distinct()
-    pairs.write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-
-    # Texts of candidates only, then both sides of each pair.
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("key")).distinct()
-    rows.where("key is not null").join(wanted, "key", "left_semi").dropDuplicates(["key"]).write.parquet(f"{path}/texts")
-    wanted = spark.read.parquet(f"{path}/texts")
-    side = lambda name: wanted.select(F.col("key").alias(name), F.col("text").alias(f"{name}_text"))
-    links = pairs.join(side("left"), "left").join(side("right"), "right").select("left", "right", "left_text", "right_text")
-    links.mapInArrow(_verify(threshold), f"left {kind}, right {kind}").write.parquet(f"{path}/links")
-    roots = components(spark, spark.read.parquet(f"{path}/links"), f"{path}/groups")
+    waiting = texts.select("key", F.posexplode("bands").alias("band", "code"))
+    roots, compared, number = None, [], 0
+    while True:
+        pairs, waiting = _next_pairs(waiting, roots, number, path)
+        if compared:
+            pairs = pairs.join(spark.read.parquet(*compared), ["left", "right"], "left_anti")
+        pairs.write.parquet(f"{path}/pairs-{number}")
+        pairs = spark.read.parquet(f"{path}/pairs-{number}")
+        compared.append(f"{path}/pairs-{number}")
+        if number == 0:
+            # Texts of candidates only; later rounds compare the same ones.
+            wanted = spark.read.parquet(f"{path}/members-0").select("key").distinct()
+            rows.where("key is not null").join(wanted, "key", "left_semi").dropDuplicates(["key"]).write.parquet(f"{path}/texts")
+            wanted = spark.read.parquet(f"{path}/texts")
+        if not pairs.isEmpty():
+            side = lambda name: wanted.select(F.col("key").alias(name), F.col("text").alias(f"{name}_text"))
+            links = pairs.join(side("left"), "left").join(side("right"), "right").select("left", "right", "left_text", "right_text")
+            links.mapInArrow(_verify(threshold), f"left {kind}, right {kind}").write.parquet(f"{path}/links-{number}")
+            links = spark.read.parquet(f"{path}/links-{number}")
+            if roots is not None:
+                links = links.union(roots.select("root", "node"))
+            roots = components(spark, links, f"{path}/groups-{number}")
+        elif roots is None:
+            roots = pairs.select(F.col("right").alias("node"), F.col("left").alias("root"))
+        if waiting.isEmpty():
+            break
+        number += 1
 
     classes = texts.select("content", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
     classes = classes.select("content", F.coalesce("root", "key").alias("class_id"))

@@ -76,6 +76,21 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(got.values()))
 
 
+def test_copies_meet_through_an_original_with_any_key(spark):
+    # Every copy is near the original, hardly any is near another copy.
+    pick = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for copy in range(1000):
+        own = list(base)
+        for place in pick.sample(range(5, 195, 6), 3):
+            own[place] = f"copy{copy}at{place}"
+        texts.append(" ".join(own))
+    assert exact(runs(texts[0]), runs(" ".join(base))) > nd.SIMILARITY > exact(runs(texts[0]), runs(texts[1]))
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(base)])), "doc_id long, text string")
+    assert {r.class_id for r in nd.near_duplicates(docs).collect()} == {0}
+
+
 def test_odd_rows(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(3, text), (3, text), (None, text), (None, "other"), (7, text), (8, None)], "doc_id long, text string")
