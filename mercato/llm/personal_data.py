@@ -138,8 +138,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """All personal data of every whole text.
 
     One output row per input row: ``row`` (all input columns), one array of
-    spans (``start``, ``end``) for each fixed form, and ``secret`` for values of
-    trusted labels outside them.  Null and empty texts have no spans; repeated
+    spans (``start``, ``end``) for each fixed form, and ``secret`` for known
+    entities and values of trusted labels outside them.  Null and empty texts have no spans; repeated
     rows are fine.  The rows are written once to the shared folder, as labels
     are learned from all of them before any is answered.
     """
@@ -155,7 +155,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     clues = found.select("id", F.explode("clues").alias("clue")).select("id", "clue.*")
     labels = trusted_labels(clues.select("label", "shape", "value", "seed"), f"{path}/labels")
-    secrets = clues.where("not inside").join(labels, "label").groupBy("id").agg(
+    # Known entities need no trusted label.
+    secrets = clues.where("not inside").join(labels.withColumn("trusted", F.lit(True)), "label", "left")
+    secrets = secrets.where("seed or trusted").groupBy("id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias(SECRET)
     )
     none = F.array().cast("array<struct<start:int,end:int>>")

@@ -52,6 +52,12 @@ def test_labels_lead_to_unseen_identifiers(spark):
     assert got[40] == ["Hunter-2000"] and got[41] == [] and got[42] == []
 
 
+def test_a_known_entity_is_reported_under_a_rare_label(spark):
+    key = "0123456789abcdef" * 2 + "01234567"
+    docs = spark.createDataFrame([(1, f"Set deploy_key = {key} once."), (2, "Set room = 12345 once.")], "doc_id long, text string")
+    assert sorted(r.text for r in pd.redact(docs).collect()) == ["Set deploy_key = [secret] once.", "Set room = 12345 once."]
+
+
 def test_redaction_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, "Ask é.x@y.org or 10.0.0.1 today", 5), (1, "nothing", 5), (1, "nothing", 5), (None, None, None)],
                                  "doc_id long, text string, secret int")
