@@ -2,8 +2,9 @@
 
 E-mail and network addresses, payment cards and phone numbers have a form of
 their own.  Passwords, account numbers or keys do not, but they follow a label
-(``password=``, ``customer no: ``).  Known entities are the seeds: labels that
-introduce them, and the shapes of values that do, gain confidence; that
+(``password=``, ``customer no: ``) or words (``my passport number is``).  Known
+entities are the seeds: labels and words that introduce them, both called labels
+below, and the shapes of values that do, gain confidence; that
 confidence passes to other values with the same label or shape and from them to
 further labels.  Values of trusted labels are reported as secrets.
 
@@ -33,20 +34,27 @@ SECRET = "secret"
 
 LABELLED = r"(?<![A-Za-z0-9_.-])[A-Za-z][A-Za-z0-9_.-]{0,40}+ ?[=:] ?[\"']?[A-Za-z0-9@._+/-]{5,}+"
 VALUE = r"[A-Za-z0-9@._+/-]+$"
+IDENTIFIER = r"(?<![A-Za-z0-9@._+/-])(?=[A-Za-z@._+/-]*+[0-9])[A-Za-z0-9@._+/-]{5,}+"
+# Up to so many words before a value are a label, looked for in so many characters.
+WORDS, NEAR = 3, 80
+SPANS = "array<struct<start:int,end:int,found:string,before:string>>"
 
 # Share of confidence that passes on, rounds, and what a label needs to be trusted.
 DAMPING, ROUNDS, TRUSTED, MIN_VALUES = 0.9, 5, 0.4, 3
+# Words say something about what follows if an identifier does in this share of their places.
+TELLING = 0.2
 
 
 def _spans(text: Column, pattern: str) -> Column:
-    """Matches with their positions: the texts between matches give the starts."""
+    """Matches with their positions and what stands before: the texts between matches give the starts."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
 
     def add(state: Column, pair: Column) -> Column:
         low = state["at"] + F.char_length(pair["between"])
         high = low + F.char_length(pair["found"])
-        span = F.struct(low.alias("start"), high.alias("end"), pair["found"].alias("found"))
+        before = F.right(pair["between"], F.lit(NEAR))
+        span = F.struct(low.alias("start"), high.alias("end"), pair["found"].alias("found"), before.alias("before"))
         return F.struct(high.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
     pairs = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("between"))
@@ -77,9 +85,9 @@ def _valid(kind: str, span: Column) -> Column:
 
 
 def scan(text: Column) -> dict[str, Column]:
-    """Entities of each fixed form, and labelled values, as arrays of spans."""
+    """Entities of each fixed form, labelled values and all tokens like identifiers, as arrays of spans."""
     text = F.coalesce(text, F.lit(""))
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    none = F.array().cast(SPANS)
     out = {}
     for kind, pattern in FORMS.items():
         likely = F.contains(text, F.lit(NEEDS[kind])) if NEEDS[kind] else text.rlike("[0-9]")
@@ -87,6 +95,7 @@ def scan(text: Column) -> dict[str, Column]:
         out[kind] = F.filter(found, partial(_valid, kind))
     likely = F.contains(text, F.lit("=")) | F.contains(text, F.lit(":"))
     out["labelled"] = F.when(likely, _spans(text, LABELLED)).otherwise(none)
+    out["tokens"] = F.when(text.rlike("[0-9]"), _spans(text, IDENTIFIER)).otherwise(none)
     return out
 
 
@@ -111,6 +120,52 @@ def _clues(base: Column, labelled: Column) -> Column:
     return F.filter(F.transform(labelled, clue), lambda c: c["usable"] & (c["end"] - c["start"] >= 5))
 
 
+def _introduced(span: Column) -> Column:
+    """The last one to three words before a span, each with a space in front; a lone space stands for none."""
+    before = F.regexp_replace(F.lower(span["before"]), r"\s+", " ")
+    last = [F.regexp_extract(before, rf"(?:^| )((?:[^ ]+ ){{{n}}}[^ ]*\p{{L}}) [\"'(\[#]*$", 1) for n in range(WORDS)]
+    return F.array_distinct(F.array(F.lit(" "), *(F.concat(F.lit(" "), words) for words in last)))
+
+
+def _worded(base: dict[str, Column], tokens: Column) -> Column:
+    """Known entities and other tokens like identifiers, once for each label of words before them."""
+    def clue(kind: str | None, s: Column) -> Column:
+        value = s["found"] if kind else F.regexp_replace(s["found"], r"[._/+-]+$", "")
+        end = s["start"] + F.length(value)
+        # A known entity says nothing about the shape of others, so its kind is its shape.
+        picture = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), "[A-Z]", "A"), "[a-z]", "a")
+        shape = F.lit(kind) if kind else F.when(value.rlike("^[0-9a-f]{12,}$"), "hex").otherwise(picture)
+        seed = F.lit(True) if kind else value.rlike("^[0-9a-f]{32,}$")
+        return F.transform(_introduced(s), lambda words: F.struct(
+            words.alias("label"), F.concat(F.lit(" "), shape).alias("shape"), F.xxhash64(value).alias("value"),
+            s["start"].alias("start"), end.alias("end"), F.lit(kind is not None).alias("inside"), seed.alias("seed"),
+            (end - s["start"] >= 5).alias("usable"),
+        ))
+
+    every = F.concat(*base.values())
+    free = F.filter(tokens, lambda s: ~F.exists(every, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    known = [F.transform(spans, partial(clue, kind)) for kind, spans in base.items()]
+    return F.filter(F.flatten(F.concat(*known, F.transform(free, partial(clue, None)))), lambda c: c["usable"])
+
+
+def telling_words(clues: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """Labels of words that identifiers follow often, among all places of these words in ``text``."""
+    spark = clues.sparkSession
+    often = clues.where(F.col("label").startswith(" ")).groupBy("label", "value").agg(F.count("*").alias("n"))
+    often = often.groupBy("label").agg(F.sum("n").alias("n"), F.count("*").alias("values")).where(F.col("values") >= MIN_VALUES)
+    often.select("label", "n").write.parquet(f"{path}/words")
+    often = spark.read.parquet(f"{path}/words")
+
+    def runs(word: Column, i: Column) -> Column:
+        near = [F.get("words", i - k) for k in range(WORDS - 1, 0, -1)] + [word]
+        return F.array(*(F.concat(*(x for w in near[-n:] for x in (F.lit(" "), w))) for n in range(1, WORDS + 1)))
+
+    words = texts.select(F.split(F.lower("text"), r"\s+").alias("words"))
+    places = words.select(F.explode(F.flatten(F.transform("words", runs))).alias("label")).join(often.select("label"), "label")
+    places = places.groupBy("label").agg(F.count("*").alias("places"))
+    return often.join(places, "label").where(F.col("n") >= TELLING * F.col("places")).select("label")
+
+
 def trusted_labels(clues: DataFrame, path: str) -> DataFrame:
     """Labels whose values are identifiers, from rows of ``label``, ``shape``, ``value`` and ``seed``.
 
@@ -147,14 +202,17 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     # In steps of their own, so that no expression is computed twice.
     found = docs.select(F.struct("*").alias("row"), *(c.alias(k) for k, c in scan(docs[text]).items()))
     found = found.select(
-        "row", *(F.transform(k, lambda s: s.dropFields("found")).alias(k) for k in FORMS), "labelled",
+        "row", *(F.transform(k, lambda s: s.dropFields("found", "before")).alias(k) for k in FORMS),
+        _clues(F.concat(*FORMS), F.col("labelled")).alias("clues"), _worded({k: F.col(k) for k in FORMS}, F.col("tokens")).alias("worded"),
     ).withColumn("id", F.monotonically_increasing_id())
-    found = found.withColumn("clues", _clues(F.concat(*FORMS), F.col("labelled"))).drop("labelled")
+    found = found.withColumn("clues", F.concat("clues", "worded")).drop("worded")
     found.write.parquet(f"{path}/found")
     found = spark.read.parquet(f"{path}/found")
 
     clues = found.select("id", F.explode("clues").alias("clue")).select("id", "clue.*")
-    labels = trusted_labels(clues.select("label", "shape", "value", "seed"), f"{path}/labels")
+    words = telling_words(clues, found.select(F.col(f"row.{text}").alias("text")), path)
+    scored = clues.where(~F.col("label").startswith(" ")).unionByName(clues.join(words, "label", "left_semi"))
+    labels = trusted_labels(scored.select("label", "shape", "value", "seed"), f"{path}/labels")
     # Known entities need no trusted label.
     secrets = clues.where("not inside").join(labels.withColumn("trusted", F.lit(True)), "label", "left")
     secrets = secrets.where("seed or trusted").groupBy("id").agg(

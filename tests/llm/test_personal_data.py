@@ -52,6 +52,16 @@ def test_labels_lead_to_unseen_identifiers(spark):
     assert got[40] == ["Hunter-2000"] and got[41] == [] and got[42] == []
 
 
+def test_words_lead_to_unseen_identifiers(spark):
+    texts = [f"Well, my contact number is +49 30 12345{i} as ever." for i in range(10, 20)]
+    texts += ["Well, my passport number is X1234567 as ever.", "We met the 12345th time in the year.", "He likes the sea and the sun."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pd.redact(docs).collect()}
+    assert clean[0] == "Well, my contact number is [phone] as ever."
+    assert clean[10] == "Well, my passport number is [secret] as ever."
+    assert [clean[11], clean[12]] == texts[11:]
+
+
 def test_a_known_entity_is_reported_under_a_rare_label(spark):
     key = "0123456789abcdef" * 2 + "01234567"
     docs = spark.createDataFrame([(1, f"Set deploy_key = {key} once."), (2, "Set room = 12345 once.")], "doc_id long, text string")
