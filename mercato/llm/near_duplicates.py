@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.decontamination import WORD_BYTES
 from mercato.llm.ragged import find_words, hash_spans, mix, slices, text_bytes, windows
+from mercato.llm.workers import returning_memory
 from mercato.session import new_work_dir
 
 SHINGLE = 5
@@ -86,6 +87,7 @@ def similarity(x: np.ndarray, y: np.ndarray) -> float:
     return float((1 / (below[both] / x[both] + above[both] / y[both])).sum())
 
 
+@returning_memory
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Key, content hash (equal for equal words) and band hashes of every text."""
     for batch in batches:
@@ -112,6 +114,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(threshold: float):
+    @returning_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, batch.column("left_text")):

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.pretokens import UnitMemo
 from mercato.llm.ragged import SLICE_BYTES, Words, mix, slices, text_bytes
+from mercato.llm.workers import returning_memory
 
 VOCABULARY = "piece_bpe_32k.model"
 SAMPLES = 2
@@ -37,7 +38,8 @@ SEED = 17
 ZIPF_SHIFT, SMOOTHNESS = 100, 0.3
 # Once a unit has given two segmentations, rest of it below this share is not opened again.
 LEAST_REST = 1e-4
-SOLVED_UNITS = 10_000
+# Lattices that a worker keeps for units that recur.
+LATTICE_BYTES = 64 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # An edge of a lattice: from a character to a later one, with its share among the edges there.
@@ -93,7 +95,7 @@ class Lattices:
             raw = np.frombuffer(piece.encode(), np.uint8)
             self.joined[raw[:-1], raw[1:]] = True
         self.joined[:, 0x80:0xC0] = True
-        self.memo = UnitMemo(self.solve, bound=200_000, fold_case=False)
+        self.memo = UnitMemo(self.solve, LATTICE_BYTES, fold_case=False)
 
     def find_units(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         cut = np.ones(len(data) + 1, bool)
@@ -106,11 +108,6 @@ class Lattices:
 
     def solve(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Edges of the lattice of each text, by position, with shares that sum over all ways on."""
-        # Some thousand units at a time keep the working arrays small.
-        parts = [self._solve(texts[at : at + SOLVED_UNITS]) for at in range(0, len(texts), SOLVED_UNITS)]
-        return np.concatenate([e for e, _ in parts]), np.concatenate([n for _, n in parts])
-
-    def _solve(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         chars = _code_points("".join(texts))
         length = np.array([len(t) for t in texts])
         unit = np.repeat(np.arange(len(texts)), length)
@@ -370,6 +367,7 @@ def sample_segmentations(
     """
     kind = docs.schema[key].dataType.simpleString()
 
+    @returning_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(model_path)
         for batch in batches:

@@ -19,6 +19,10 @@ import pyarrow.compute as pc
 
 from mercato.llm.ragged import FOLD_CASE, Words, hash_spans
 
+# What a memo may hold before it starts afresh, and the units that are tokenized in one call.
+MEMO_BYTES = 32 << 20
+SOLVED_AT_ONCE = 4096
+
 SPACE, LETTER, DIGIT, SIGN, ATTACHED = range(5)
 
 
@@ -65,17 +69,21 @@ def find_units(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 class UnitMemo:
-    """Slots of the units met so far, by hash; it starts afresh beyond ``bound`` units.
+    """Slots of the units met so far, by hash; it starts afresh beyond ``max_bytes``.
 
-    ``solve`` gets the new units as strings (with ``fold_case``, A-Z in lower
-    case) and returns one array of results per unit, flattened, and the number
-    of results of each.
+    ``solve`` gets new units as strings (with ``fold_case``, A-Z in lower case),
+    ``SOLVED_AT_ONCE`` at most, and returns one array of results per unit,
+    flattened, and the number of results of each.
     """
 
-    def __init__(self, solve, bound: int = 1_500_000, fold_case: bool = True):
-        self.solve, self.bound, self.fold_case = solve, bound, fold_case
+    def __init__(self, solve, max_bytes: int = MEMO_BYTES, fold_case: bool = True):
+        self.solve, self.max_bytes, self.fold_case = solve, max_bytes, fold_case
         self.clear()
 
+    @property
+    def nbytes(self) -> int:
+        return sum(x.nbytes for x in (self.keys, self.slots, self.sizes, self.starts, self.values))
+
     def clear(self) -> None:
         self.keys = np.empty(0, np.uint64)
         self.slots = np.empty(0, np.int64)
@@ -85,7 +93,7 @@ class UnitMemo:
 
     def look_up(self, data: np.ndarray, units: Words) -> np.ndarray:
         """The slot of every unit, solving the unknown ones first."""
-        if len(self.keys) > self.bound:
+        if self.nbytes > self.max_bytes:
             self.clear()
         code, distinct = pd.factorize(hash_spans(data, units.start, units.end, self.fold_case))
         if not len(distinct):
@@ -100,7 +108,8 @@ class UnitMemo:
             sample[code[::-1]] = np.arange(len(code))[::-1]
             folded = (FOLD_CASE[data] if self.fold_case else data).tobytes()
             texts = [folded[units.start[i] : units.end[i]].decode() for i in sample[new]]
-            values, sizes = self.solve(texts)
+            solved = [self.solve(texts[i : i + SOLVED_AT_ONCE]) for i in range(0, len(texts), SOLVED_AT_ONCE)]
+            values, sizes = (np.concatenate(x) for x in zip(*solved))
             slot[new] = len(self.sizes) + np.arange(len(new))
             self.sizes = np.concatenate([self.sizes, sizes])
             self.starts = np.concatenate([self.starts, self.filled + np.cumsum(sizes) - sizes])

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from mercato.llm.ragged import (
     byte_set, code_points, find_words, hash_spans, mix, row_sums, slices, text_bytes, windows,
 )
+from mercato.llm.workers import returning_memory
 from mercato.session import new_work_dir
 
 MIN_WORDS = 10
@@ -75,6 +76,7 @@ def text_counts(column: pa.Array) -> list[np.ndarray]:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``row`` (all input columns) and the counts of each whole text; a null text has none."""
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, batch.column("row").field(text)):

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from mercato.llm.pretokens import UnitMemo, find_units, holds_special
 from mercato.llm.ragged import slices, text_bytes
 from mercato.llm.word_packing import pack, unpack
+from mercato.llm.workers import returning_memory
 from mercato.session import new_work_dir
 
 END_ID = 2
@@ -108,6 +109,7 @@ def write_token_files(
     no files.  ``path`` must not exist yet.
     """
 
+    @returning_memory
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         held = 0
@@ -173,6 +175,7 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, over all files.
     """
 
+    @returning_memory
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, keys, sizes, ids in _contents(batches):
             ends = np.concatenate([[0], np.cumsum(sizes)])
