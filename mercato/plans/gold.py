@@ -307,21 +307,27 @@ def segment_distribution(rfm: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- KPIs
 
-def kpi_daily_sales(
-    sales_fact: DataFrame, stores_dim: DataFrame, products_dim: DataFrame, rules: RetailRules = DEFAULT_RULES
-) -> DataFrame:
-    """Daily KPIs by date, store country, channel and category, with the same day a week earlier."""
+DAILY_KEYS = ("sale_date", "country", "channel", "category")
+
+
+def with_group_keys(sales_fact: DataFrame, stores_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Sales lines with the store's country and the product's category."""
     lines = lookup_join(sales_fact, stores_dim, ["store_id"], ["country"])
-    lines = lookup_join(lines, products_dim, ["product_id"], ["category"])
-    keys = ["sale_date", "country", "channel", "category"]
-    daily = group_aggregate(
-        lines, keys,
+    return lookup_join(lines, products_dim, ["product_id"], ["category"])
+
+
+def daily_sums() -> list[F.Column]:
+    """The daily measures that add up over any parts of the lines."""
+    return [
         F.sum("net").cast(MONEY_TYPE).alias("net_sales"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.count_distinct("sale_id").cast("bigint").alias("transactions"),
         F.sum("discount").cast(MONEY_TYPE).alias("discount_total"),
         F.sum("gross").cast(MONEY_TYPE).alias("gross"),
-    )
+    ]
+
+
+def compared_days(daily: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
+    """Daily totals with ratios and the same group's net sales a week earlier."""
     daily = daily.withColumn("avg_ticket", safe_ratio(F.col("net_sales"), F.col("transactions"))).withColumn(
         "discount_rate", safe_ratio(F.col("discount_total"), F.col("gross"))
     )
@@ -330,12 +336,21 @@ def kpi_daily_sales(
         rules.prior_period_days, "prior_week_net", "week_change",
     )
     return compared.select(
-        *keys, "net_sales", "units", "transactions", "discount_total", "gross",
+        *DAILY_KEYS, "net_sales", "units", "transactions", "discount_total", "gross",
         "avg_ticket", "discount_rate", F.col("prior_week_net").cast(MONEY_TYPE).alias("prior_week_net"),
         "week_change",
     )
 
 
+def kpi_daily_sales(
+    sales_fact: DataFrame, stores_dim: DataFrame, products_dim: DataFrame, rules: RetailRules = DEFAULT_RULES
+) -> DataFrame:
+    """Daily KPIs by date, store country, channel and product category, with the same day a week earlier."""
+    lines = with_group_keys(sales_fact, stores_dim, products_dim)
+    transactions = F.count_distinct("sale_id").cast("bigint").alias("transactions")
+    return compared_days(group_aggregate(lines, list(DAILY_KEYS), *daily_sums(), transactions), rules)
+
+
 def approx_daily_transactions(
     sales_fact: DataFrame, stores_dim: DataFrame, products_dim: DataFrame, log_registers: int = 14
 ) -> DataFrame:
