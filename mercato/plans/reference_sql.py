@@ -116,6 +116,10 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "table_profile": ("suppliers", "products", "stores", "members", "sales", "stock", "returns"),
     "null_profile": ("suppliers", "products", "stores", "members", "sales", "stock", "returns"),
     "quarantine_sales": (),
+    "web_conversion": (),
+    "basket_affinity": ("fact_sales", "dim_products"),
+    "replenishment_orders": ("stock", "average_consumption_14d", "dim_products", "dim_stores"),
+    "refund_audit": ("returns", "sales"),
 }
 
 

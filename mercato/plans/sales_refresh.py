@@ -4,14 +4,13 @@ Each load adds files and rewrites none.  A refreshed model holds, by load and
 sale date:
 
 * ``fact_sales``: the load's lines of the sales fact;
-* ``tickets``: sale ids that the load brought to a group of a day for the first
-  time, so distinct transactions are counted without reading earlier lines;
 * ``daily``: the KPI rows of the days that the load changed.  The latest load
   that wrote a day has its valid rows;
 * ``loads``: the log of loads taken in.  A load counts once it is in there.
 
 A late line changes its own day and the comparison a week later, so a load
-writes those days only.  Stores and products are looked up when a line arrives;
+writes those days only.  Sums are added to the known ones; of earlier lines only
+the sale ids of the same days are read, to count distinct transactions.  Stores and products are looked up when a line arrives;
 after a change of their country or category, build the model anew.
 """
 
@@ -37,7 +36,6 @@ _DAILY = (
     "transactions bigint, discount_total decimal(18,2), gross decimal(18,2), avg_ticket double, discount_rate double, "
     "prior_week_net decimal(18,2), week_change double"
 )
-_TICKETS = "sale_date date, country string, channel string, category string, sale_id bigint"
 _FACT = (
     "sale_id bigint, member_id bigint, store_id bigint, product_id bigint, sale_date date, sale_time string, "
     "quantity bigint, unit_price decimal(18,2), discount decimal(18,2), gross decimal(18,2), net decimal(18,2), "
@@ -77,25 +75,23 @@ class RefreshedSales:
         products, stores, members = (self.masters[t] for t in ("product_master", "store_master", "loyalty_members"))
         self._write("fact_sales", folder, gold.fact_sales(silver_sales(lines, members), products, stores))
         fact = self._read("fact_sales", _FACT, [f"load={folder}"])
-        grouped = gold.with_group_keys(fact, silver_stores(stores), silver_products(products)).dropna(subset=_KEYS)
-
-        days = [r[0] for r in grouped.select("sale_date").distinct().collect()]
-        earlier = self._read("tickets", _TICKETS, [f"load={e.folder}" for e in entries]).where(F.col("sale_date").isin(days))
-        sold = grouped.select(*_KEYS, "sale_id").distinct()
-        self._write("tickets", folder, sold.join(earlier, [*_KEYS, "sale_id"], "left_anti"))
-        changed = self._write_days(grouped, set(days), folder)
+        group = lambda lines: gold.with_group_keys(lines, silver_stores(stores), silver_products(products)).dropna(subset=_KEYS)
+        days = {r[0] for r in group(fact).select("sale_date").distinct().collect()}
+        earlier = self.fact_sales().where(F.col("sale_date").isin(list(days)))
+        changed = self._write_days(group(fact), group(earlier), days, folder)
         self.loads.commit(load_id, folder, changed)
         return True
 
-    def _write_days(self, grouped: DataFrame, days: set[dt.date], folder: str) -> list[str]:
+    def _write_days(self, lines: DataFrame, earlier: DataFrame, days: set[dt.date], folder: str) -> list[str]:
         """Write the KPI rows of all days that the load changes; returns those days."""
         latest, week = self._latest(None), dt.timedelta(days=self.rules.prior_period_days)
         # The comparison also changes a week after a day with new lines.
         changed = days | {day for day in latest if day - week in days}
         near = {day: own for day, own in latest.items() if day in changed or day + week in changed}
-        new = group_aggregate(grouped, _KEYS, *gold.daily_sums())
-        tickets = self._read("tickets", _TICKETS, [f"load={folder}"]).groupBy(*_KEYS).agg(F.count("*").alias("transactions"))
-        parts = [self._days(near).select(*_KEYS, *_SUMS), new, tickets]
+        new = group_aggregate(lines, _KEYS, *gold.daily_sums())
+        sales = lines.select(*_KEYS, "sale_id").distinct().join(earlier, [*_KEYS, "sale_id"], "left_anti")
+        transactions = sales.groupBy(*_KEYS).agg(F.count("*").alias("transactions"))
+        parts = [self._days(near).select(*_KEYS, *_SUMS), new, transactions]
         totals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*_KEYS).agg(
             *(F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in _SUMS.items())
         )

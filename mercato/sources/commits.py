@@ -13,8 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Row, SparkSession
 
-from mercato.sources.tables import table_exists
-
 
 class CommitLog:
     """Entries of a log under ``path``: ``number`` (from 1), ``source_id``, ``folder`` and ``parts``."""
@@ -23,11 +21,11 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        # An empty log exists from the start; an existing one is left as it is.
+        spark.createDataFrame([], self.SCHEMA).write.mode("ignore").parquet(path)
 
     def entries(self) -> list[Row]:
         """All entries in order; there is one per load, not per row."""
-        if not table_exists(self.spark, self.path):
-            return []
         return sorted(self.spark.read.schema(self.SCHEMA).parquet(self.path).collect())
 
     def new_folder(self) -> str:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "supplier_master", "product_master", "store_master", "loyalty_members", "pos_transactions",
-    "stock_snapshots", "product_returns", "run_events", "load_volumes",
+    "stock_snapshots", "product_returns", "run_events", "load_volumes", "events",
 )
 
 
