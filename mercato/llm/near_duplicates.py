@@ -6,11 +6,12 @@ a register keeps the first.  Two texts agree in a register with the probability
 Jaccard similarity of their multisets.  Arrivals stop as soon as none can come
 before the latest first arrival of the text.
 
-Texts that agree in a whole band of registers are candidates.  Groups of copies
-may be huge, so the texts that meet in a band are first compared with a few
-leaders, drawn anew for every band; verified links join their members.  Where
-several groups still meet, more leaders follow until every pair of candidates
-is either in one group or compared on the full texts.
+Texts that agree in a whole band of registers are candidates, and groups of them
+may be huge.  An original shares its bands with most of its copies, a copy only
+with some.  So the texts that meet in a band are first compared with the few
+among them whose bands are most common, and verified links join their members.
+What is left apart in a large band meets in blocks of bounded size, where all
+registers are compared first; only verified links leave a block.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 26 bands of 5 registers: a pair of similarity 0.8 is missed by all of them once in 30,000.
 BANDS, BAND_SIZE = 26, 5
-# Leaders of a band in the first round, and at most in a later one; each round has four times as many.
-LEADERS, MOST_LEADERS = 4, 512
+# Texts of each band that all others are compared with.
+LEADERS = 4
+# Registers that agree in a pair worth reading.  At 0.8 fewer do so once in 100,000 pairs.
+LIKELY = 84
+# Texts of a larger band meet in several blocks, two by two.
+BLOCK = 1000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,7 +94,7 @@ def similarity(x: np.ndarray, y: np.ndarray) -> float:
 
 @returning_memory
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key, content hash (equal for equal words) and band hashes of every text."""
+    """Key, content hash (equal for equal words), band hashes and a byte of each register of every text."""
     for batch in batches:
         for part in slices(batch, batch.column("text")):
             row, code, count = shingles(part.column("text"))
@@ -108,11 +113,24 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64))
             )
+            registers = pa.array([r.tobytes() for r in found.astype(np.uint8)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(content.view(np.int64), mask=~filled), lists], names=["key", "content", "bands"]
+                [part.column("key"), part.column("same"), pa.array(content.view(np.int64), mask=~filled), lists, registers],
+                names=["key", "same", "content", "bands", "registers"],
             )
 
 
+def _register_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), BANDS * BAND_SIZE)
+
+
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose registers do not rule out the similarity."""
+    for batch in batches:
+        agree = (_register_rows(batch.column("left_registers")) == _register_rows(batch.column("right_registers"))).sum(axis=1)
+        yield batch.select(["left", "right"]).filter(pa.array(agree >= LIKELY))
+
+
 def _verify(threshold: float):
     @returning_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,35 +171,76 @@ def components(spark: SparkSession, links: DataFrame, path: str) -> DataFrame:
         state, number = now, number + 1
 
 
-def _next_pairs(waiting: DataFrame, roots: DataFrame | None, number: int, path: str) -> tuple[DataFrame, DataFrame]:
-    """Pairs of different groups to compare next, and the members that wait for a later round.
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Each text of a band (``node``, ``band``, ``code``, ``size``) with the band's leaders, every pair once."""
+    place = ["band", "code"]
+    common = members.groupBy("node").agg(F.sum("size").alias("common"))
+    drawn = Window.partitionBy(*place).orderBy(F.desc("common"), "node")
+    leaders = members.select("node", *place).join(common, "node").withColumn("turn", F.row_number().over(drawn)).where(F.col("turn") <= LEADERS)
+    lists = leaders.groupBy(*place).agg(F.collect_list("node").alias("leaders"))
+    met = members.join(lists, place).select("node", F.explode("leaders").alias("leader")).where("node <> leader")
+    return met.select(F.least("node", "leader").alias("left"), F.greatest("node", "leader").alias("right")).distinct()
+
 
-    ``waiting`` has ``key``, ``band`` and ``code``.  A leader is compared with
-    all members of other groups, so it need not wait any longer.  Each pair of
-    groups has a member outside the largest group: leaders come from there.
+def _blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts of bands where several groups are left, dealt to blocks: each two of them share one block.
+
+    Adds ``root``, ``own`` (the part of the band that the text is in) and the
+    two parts ``one`` and ``other`` that meet in the block.  Bands without more
+    texts than leaders and one have been compared whole.
     """
-    spark, place = waiting.sparkSession, ["band", "code"]
-    if roots is None:
-        members = waiting.withColumn("root", F.col("key"))
-    else:
-        members = waiting.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    groups = members.groupBy(*place, "root").agg(F.count("*").alias("size")).groupBy(*place).agg(
-        F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups")
-    )
-    members.join(groups.where("groups > 1").drop("groups"), place).write.parquet(f"{path}/members-{number}")
-    members = spark.read.parquet(f"{path}/members-{number}")
-
-    drawn = Window.partitionBy(*place).orderBy(F.xxhash64("key", "band"), "key")
-    leaders = members.where("root <> largest").select(*place, "key", "root", F.row_number().over(drawn).alias("turn"))
-    most = min(LEADERS * 4**number, MOST_LEADERS)
-    leaders = leaders.where(F.col("turn") <= most).drop("turn")
-    lists = leaders.groupBy(*place).agg(F.collect_list(F.struct("key", "root")).alias("leaders"))
-    others = F.filter("leaders", lambda leader: leader["root"] != F.col("root"))
-    met = members.join(lists, place).select("key", F.explode(others).alias("leader")).select("key", F.col("leader.key").alias("leader"))
-    pairs = met.select(F.least("key", "leader").alias("left"), F.greatest("key", "leader").alias("right")).distinct()
-    # With fewer leaders than there may be, all members outside the largest group have led.
-    unfinished = members.select("key", *place).join(lists.where(F.size("leaders") == most), place, "left_semi")
-    return pairs, unfinished.join(leaders, ["key", *place], "left_anti")
+    place = ["band", "code"]
+    known = members.where(F.col("size") > LEADERS + 1).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = known.groupBy(*place).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select(*place)
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = known.join(apart, place).withColumn("own", F.pmod(F.xxhash64("node"), parts).cast("int"))
+    met = dealt.withColumn("__with", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return met.withColumns({"one": F.least("own", "__with"), "other": F.greatest("own", "__with")}).drop("__with", "size")
+
+
+def _compare_block(threshold: float):
+    def compare(block: pa.Table) -> pa.Table:
+        """Verified links between texts of different groups in one block."""
+        column = lambda name: block.column(name).combine_chunks()
+        node, root, own = (column(c).to_numpy() for c in ("node", "root", "own"))
+        band, one, other = (block.column(c)[0].as_py() for c in ("band", "one", "other"))
+        registers = _register_rows(column("registers"))
+        earlier = column("bands").flatten().to_numpy().reshape(-1, BANDS)[:, :band]
+        row, code, count = shingles(column("text"))
+        run = pd.factorize(code)[0]
+        first = np.searchsorted(row, np.arange(len(node) + 1))
+        plain = np.maximum.reduceat(count, first[:-1]) == 1
+        size, here = np.diff(first), np.zeros(run.max() + 1, count.dtype)
+        # Texts of the largest group have no business with each other.
+        values, inverse, members = np.unique(root, return_inverse=True, return_counts=True)
+        waiting = inverse != np.argmax(members)
+        left, right = [], []
+        for i in np.flatnonzero(waiting):
+            # Each pair is read once: in its own block, in the first band that it shares.
+            able = (root != root[i]) & (np.minimum(own, own[i]) == one) & (np.maximum(own, own[i]) == other)
+            able[: i + 1] &= ~waiting[: i + 1]
+            able[able] = (registers[able] == registers[i]).sum(axis=1) >= LIKELY
+            able[able] = ~(earlier[able] == earlier[i]).any(axis=1)
+            if not able.any():
+                continue
+            mine = slice(first[i], first[i + 1])
+            here[run[mine]] = count[mine]
+            both = np.add.reduceat(here[run] > 0, first[:-1])
+            # Without repeated runs the similarity is the shared part of all runs.
+            found = able & plain & plain[i] & (both >= threshold * (size + size[i] - both))
+            for k in np.flatnonzero(able & ~(plain & plain[i])):
+                theirs = slice(first[k], first[k + 1])
+                x = here[run[theirs]]
+                alone = np.setdiff1d(run[mine], run[theirs], assume_unique=True)
+                x, y = np.concatenate([x, here[alone]]), np.concatenate([count[theirs], np.zeros(len(alone))])
+                found[k] = similarity(x.astype(float), y.astype(float)) >= threshold
+            here[run[mine]] = 0
+            left.append(np.full(found.sum(), node[i]))
+            right.append(node[found])
+        join = lambda parts: pa.array(np.concatenate([np.empty(0, np.int64), *parts]), pa.int64())
+        return pa.table({"left": join(left), "right": join(right)})
+
+    return compare
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,49 +248,54 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, key: str = "
 
     One row per input row, every text read whole.  Documents belong together
     when a chain of pairs at or above ``threshold`` joins them.  A text without
-    words is a group of its own.  A row with a null key gets the group of equal
-    texts, or a null group; repeated keys count as one document.
+    words is a group of its own.  A row with a null key counts like any other,
+    but its group is null where no member has a key; rows that repeat a key with
+    another text are grouped by their texts.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "near-duplicates")
-    rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"))
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    rows = docs.select(docs[key].alias("key"), F.coalesce(docs[text], F.lit("")).alias("text")).withColumn("same", F.xxhash64("text"))
     kind = docs.schema[key].dataType.simpleString()
-    rows.mapInArrow(_sketches, f"key {kind}, content long, bands array<long>").write.parquet(f"{path}/sketches")
-    sketches = spark.read.parquet(f"{path}/sketches")
+    schema = f"key {kind}, same long, content long, bands array<long>, registers binary"
+    sketches = written(rows.mapInArrow(_sketches, schema), "sketches")
 
     # Equal texts go on as one, so a group of exact copies costs a partial aggregate and no pairs.
-    known = sketches.where("key is not null and content is not null")
-    texts = known.groupBy("content").agg(F.min("key").alias("key"), F.min_by("bands", "key").alias("bands"))
-    waiting = texts.select("key", F.posexplode("bands").alias("band", "code"))
-    roots, compared, number = None, [], 0
-    while True:
-        pairs, waiting = _next_pairs(waiting, roots, number, path)
-        if compared:
-            pairs = pairs.join(spark.read.parquet(*compared), ["left", "right"], "left_anti")
-        pairs.write.parquet(f"{path}/pairs-{number}")
-        pairs = spark.read.parquet(f"{path}/pairs-{number}")
-        compared.append(f"{path}/pairs-{number}")
-        if number == 0:
-            # Texts of candidates only; later rounds compare the same ones.
-            wanted = spark.read.parquet(f"{path}/members-0").select("key").distinct()
-            rows.where("key is not null").join(wanted, "key", "left_semi").dropDuplicates(["key"]).write.parquet(f"{path}/texts")
-            wanted = spark.read.parquet(f"{path}/texts")
-        if not pairs.isEmpty():
-            side = lambda name: wanted.select(F.col("key").alias(name), F.col("text").alias(f"{name}_text"))
-            links = pairs.join(side("left"), "left").join(side("right"), "right").select("left", "right", "left_text", "right_text")
-            links.mapInArrow(_verify(threshold), f"left {kind}, right {kind}").write.parquet(f"{path}/links-{number}")
-            links = spark.read.parquet(f"{path}/links-{number}")
-            if roots is not None:
-                links = links.union(roots.select("root", "node"))
-            roots = components(spark, links, f"{path}/groups-{number}")
-        elif roots is None:
-            roots = pairs.select(F.col("right").alias("node"), F.col("left").alias("root"))
-        if waiting.isEmpty():
-            break
-        number += 1
-
-    classes = texts.select("content", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
-    classes = classes.select("content", F.coalesce("root", "key").alias("class_id"))
+    first = F.min(F.struct(F.col("key").isNull(), "key", "same")).alias("first")
+    nodes = sketches.where("content is not null").groupBy(F.col("content").alias("node")).agg(
+        first, F.first("bands").alias("bands"), F.first("registers").alias("registers")
+    )
+    nodes = written(nodes.select("node", "first.key", "first.same", "bands", "registers"), "nodes")
+    dealt = nodes.select("node", F.posexplode("bands").alias("band", "code"))
+    shared = dealt.groupBy("band", "code").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(dealt.join(shared, ["band", "code"]), "members")
+
+    def both_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+        for side in ("left", "right"):
+            pairs = pairs.join(table.select(F.col("node").alias(side), F.col(value).alias(f"{side}_{value}")), side)
+        return pairs.select("left", "right", f"left_{value}", f"right_{value}")
+
+    pairs = both_sides(_leader_pairs(members), nodes, "registers").mapInArrow(_likely, "left long, right long")
+    pairs = written(pairs, "pairs")
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", F.col("key").alias("__key"), F.col("same").alias("__same"))
+    texts = rows.join(wanted, F.col("key").eqNullSafe(F.col("__key")) & (F.col("same") == F.col("__same")))
+    texts = written(texts.select("node", "text").dropDuplicates(["node"]), "texts")
+    links = written(both_sides(pairs, texts, "text").mapInArrow(_verify(threshold), "left long, right long"), "links")
+    roots = components(spark, links, f"{path}/groups")
+
+    blocks = _blocks(members, roots).join(texts, "node").join(nodes.select("node", "bands", "registers"), "node")
+    more = blocks.groupBy("band", "code", "one", "other").applyInArrow(_compare_block(threshold), "left long, right long")
+    more = written(more, "more-links")
+    if not more.isEmpty():
+        roots = components(spark, more.unionByName(roots.select(F.col("node").alias("left"), F.col("root").alias("right"))), f"{path}/joined")
+
+    grouped = nodes.select("node", "key").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    names = grouped.groupBy("root").agg(F.min("key").alias("class_id"))
+    classes = grouped.join(names, "root").select(F.col("node").alias("content"), "class_id")
     # Texts without words would all meet under a null; they get a number of their own.
     spread = sketches.select("key", F.coalesce("content", F.xxhash64("key")).alias("content"), F.col("content").isNotNull().alias("spoken"))
     found = spread.join(classes, "content", "left")

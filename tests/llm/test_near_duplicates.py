@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from mercato.llm import near_duplicates as nd
 
@@ -91,6 +92,45 @@ def test_copies_meet_through_an_original_with_any_key(spark):
     assert {r.class_id for r in nd.near_duplicates(docs).collect()} == {0}
 
 
+def test_blocks_link_what_leaders_do_not(monkeypatch):
+    # Two groups of a band, each text in one of two parts; every block sees the pairs of its own parts only.
+    texts = made_up_texts(4, 12, 6) + ["w1 w2 w3 w4 w5 " * 30, "w1 w2 w3 w4 w5 " * 29, "a b"]
+    batch = pa.RecordBatch.from_pydict({"key": range(len(texts)), "same": range(len(texts)), "text": texts})
+    sketches = pa.Table.from_batches(nd._sketches(iter([batch])))
+    monkeypatch.setattr(nd, "LIKELY", 0)
+    own, want, got = np.arange(len(texts)) % 2, set(), set()
+    parts = [runs(t) for t in texts]
+    root = np.where(np.arange(len(texts)) < 3, 0, np.arange(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if root[a] != root[b] and exact(parts[a], parts[b]) >= nd.SIMILARITY:
+            want.add((a, b))
+    for one, other in ((0, 0), (0, 1), (1, 1)):
+        here = np.flatnonzero(np.isin(own, [one, other]))
+        block = pa.table({
+            "node": here, "root": root[here], "own": own[here], "band": np.zeros(len(here), int), "one": np.full(len(here), one),
+            "other": np.full(len(here), other), "text": [texts[i] for i in here],
+            "bands": sketches.column("bands").take(pa.array(here)), "registers": sketches.column("registers").take(pa.array(here)),
+        })
+        found = nd._compare_block(nd.SIMILARITY)(block)
+        links = [tuple(sorted(p)) for p in zip(found.column("left").to_pylist(), found.column("right").to_pylist())]
+        assert len(links) == len(set(links)) and not got & set(links)
+        got |= set(links)
+    assert got == want and want
+
+
+def test_large_bands_are_compared_whole(spark):
+    # Chains of copies: each is near the next one only, so leaders alone cannot join them.
+    pick, texts = random.Random(9), []
+    own = [f"w{i}" for i in range(120)]
+    for _ in range(60):
+        for place in pick.sample(range(0, 120), 2):
+            own[place] = f"x{pick.randint(0, 10**6)}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in nd.near_duplicates(docs).collect()}
+    assert got == groups(dict(enumerate(texts)), nd.SIMILARITY)
+
+
 def test_odd_rows(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(3, text), (3, text), (None, text), (None, "other"), (7, text), (8, None)], "doc_id long, text string")
