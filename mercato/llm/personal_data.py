@@ -32,11 +32,13 @@ FORMS = {
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 SECRET = "secret"
 
-LABELLED = r"(?<![A-Za-z0-9_.-])[A-Za-z][A-Za-z0-9_.-]{0,40}+ ?[=:] ?[\"']?[A-Za-z0-9@._+/-]{5,}+"
+LABELLED = r"(?<![A-Za-z0-9_.-])[A-Za-z][A-Za-z0-9_.-]*+ ?[=:] ?[\"']?[A-Za-z0-9@._+/-]{5,}+"
 VALUE = r"[A-Za-z0-9@._+/-]+$"
 IDENTIFIER = r"(?<![A-Za-z0-9@._+/-])(?=[A-Za-z@._+/-]*+[0-9])[A-Za-z0-9@._+/-]{5,}+"
 # Up to so many words before a value are a label, looked for in so many characters.
 WORDS, NEAR = 3, 80
+# The label of an identifier that no word introduces; it is never learned from.
+BARE = " "
 SPANS = "array<struct<start:int,end:int,found:string,before:string>>"
 
 # Share of confidence that passes on, rounds, and what a label needs to be trusted.
@@ -121,10 +123,10 @@ def _clues(base: Column, labelled: Column) -> Column:
 
 
 def _introduced(span: Column) -> Column:
-    """The last one to three words before a span, each with a space in front; a lone space stands for none."""
+    """The last one to three words before a span, each with a space in front, and ``BARE``."""
     before = F.regexp_replace(F.lower(span["before"]), r"\s+", " ")
     last = [F.regexp_extract(before, rf"(?:^| )((?:[^ ]+ ){{{n}}}[^ ]*\p{{L}}) [\"'(\[#]*$", 1) for n in range(WORDS)]
-    return F.array_distinct(F.array(F.lit(" "), *(F.concat(F.lit(" "), words) for words in last)))
+    return F.array_distinct(F.array(F.lit(BARE), *(F.concat(F.lit(" "), words) for words in last)))
 
 
 def _worded(base: dict[str, Column], tokens: Column) -> Column:
@@ -151,17 +153,18 @@ def _worded(base: dict[str, Column], tokens: Column) -> Column:
 def telling_words(clues: DataFrame, texts: DataFrame, path: str) -> DataFrame:
     """Labels of words that identifiers follow often, among all places of these words in ``text``."""
     spark = clues.sparkSession
-    often = clues.where(F.col("label").startswith(" ")).groupBy("label", "value").agg(F.count("*").alias("n"))
+    often = clues.where(F.col("label").startswith(" ") & (F.col("label") != BARE)).groupBy("label", "value").agg(F.count("*").alias("n"))
     often = often.groupBy("label").agg(F.sum("n").alias("n"), F.count("*").alias("values")).where(F.col("values") >= MIN_VALUES)
     often.select("label", "n").write.parquet(f"{path}/words")
     often = spark.read.parquet(f"{path}/words")
 
-    def runs(word: Column, i: Column) -> Column:
-        near = [F.get("words", i - k) for k in range(WORDS - 1, 0, -1)] + [word]
-        return F.array(*(F.concat(*(x for w in near[-n:] for x in (F.lit(" "), w))) for n in range(1, WORDS + 1)))
-
+    # Only where the last word of a label stands, the words before it matter.
+    last = often.select(F.substring_index("label", " ", -1).alias("w0")).distinct()
+    near = lambda word, i: F.struct(word.alias("w0"), *(F.get("words", i - k).alias(f"w{k}") for k in range(1, WORDS)))
     words = texts.select(F.split(F.lower("text"), r"\s+").alias("words"))
-    places = words.select(F.explode(F.flatten(F.transform("words", runs))).alias("label")).join(often.select("label"), "label")
+    ends = words.select(F.explode(F.transform("words", near)).alias("near")).select("near.*").join(last, "w0", "left_semi")
+    runs = [F.concat(*(x for k in range(n, -1, -1) for x in (F.lit(" "), F.col(f"w{k}")))) for n in range(WORDS)]
+    places = ends.select(F.explode(F.array(*runs)).alias("label")).join(often.select("label"), "label")
     places = places.groupBy("label").agg(F.count("*").alias("places"))
     return often.join(places, "label").where(F.col("n") >= TELLING * F.col("places")).select("label")
 
@@ -214,8 +217,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     scored = clues.where(~F.col("label").startswith(" ")).unionByName(clues.join(words, "label", "left_semi"))
     labels = trusted_labels(scored.select("label", "shape", "value", "seed"), f"{path}/labels")
     # Known entities need no trusted label.
-    secrets = clues.where("not inside").join(labels.withColumn("trusted", F.lit(True)), "label", "left")
-    secrets = secrets.where("seed or trusted").groupBy("id").agg(
+    free = clues.where("not inside")
+    secrets = free.where("seed").unionByName(free.where(~F.col("seed") & (F.col("label") != BARE)).join(labels, "label", "left_semi"))
+    secrets = secrets.groupBy("id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias(SECRET)
     )
     none = F.array().cast("array<struct<start:int,end:int>>")
@@ -258,4 +262,5 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in FORMS),
         F.sha2(_listed(list(FORMS)), 256).alias("base_sha256"), _listed([*FORMS, SECRET]).alias("spans"),
+        F.size(SECRET).cast("long").alias("n_secret"),
     )

@@ -4,9 +4,10 @@ Each document gets a few signals (shares of symbols, capitals, repeated lines,
 repeated words ...).  Documents labelled as good show, per language, how often
 a cutoff on a signal would reject a good document.  Cutoffs are tried from the
 loosest to the strictest, and the last one is taken for which an exact binomial
-test still shows that at most ``MAX_FALSE_REJECTION`` of the good documents are
-lost.  The error probability ``MAX_ERROR`` is divided among all languages and
-signals, so it holds for all chosen cutoffs together.
+test still shows that it loses no more than its part of ``MAX_FALSE_REJECTION``,
+which the signals share equally.  So all rules together lose at most that share
+of a language's good documents.  The error probability ``MAX_ERROR`` is divided
+among all languages and signals, so it holds for all chosen cutoffs together.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
-# Share of good documents that one rule may reject, and the probability that any rule breaks this.
-MAX_FALSE_REJECTION = 0.005
+# Share of a stratum's good documents that all learned rules may reject together, and the
+# probability that any stratum loses more.
+MAX_FALSE_REJECTION = 0.025
 MAX_ERROR = 0.05
 # A cutoff is one of these shares; shares above 1 (symbols per word character) count as 1.
 GRID = 200
@@ -143,7 +145,7 @@ def learn_cutoffs(
     bins: dict[tuple[str, str], dict[int, int]] = {}
     for r in long.groupBy("stratum", "signal", "step").count().collect():
         bins.setdefault((r.stratum, r.signal), {})[r.step] = r["count"]
-    found = {k: strictest_cutoff(own, max_share, max_error / len(bins)) for k, own in bins.items()}
+    found = {k: strictest_cutoff(own, max_share / len(step), max_error / len(bins)) for k, own in bins.items()}
     return {k: cutoff for k, cutoff in found.items() if cutoff is not None}
 
 
@@ -162,7 +164,7 @@ def _stratum(column: str) -> Column:
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Counts and verdict of each document: ``doc_id``, ``COUNTS``, ``base_failed``, ``kept``.
+    """Verdict and counts of each document: ``doc_id``, the first five of ``COUNTS``, ``base_failed``, ``kept``, the others.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good).  Every text is read
     whole and once.  A null or empty text has no words and fails; repeated rows
@@ -176,7 +178,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = docs.sparkSession.read.schema(measured.schema).parquet(path)
     cutoffs = learn_cutoffs(_labelled(measured, labels))
     verdict = ~base_failed() & ~rejected(cutoffs, F.col("stratum"))
-    return measured.select("doc_id", *COUNTS, base_failed().alias("base_failed"), verdict.alias("kept"))
+    return measured.select("doc_id", *COUNTS[:5], base_failed().alias("base_failed"), verdict.alias("kept"), *COUNTS[5:])
 
 
 def _labelled(measured: DataFrame, labels: DataFrame) -> DataFrame:

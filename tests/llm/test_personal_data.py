@@ -75,3 +75,14 @@ def test_redaction_and_odd_rows(spark):
     assert clean.columns == docs.columns
     assert sorted((r.text or "") for r in clean.collect()) == ["", "Ask é[email] or [ip] today", "nothing", "nothing"]
     assert pd.redact(docs.limit(0)).count() == 0
+
+
+def test_long_labels_and_counts(spark, tmp_path):
+    # Made-up keys behind a label of over 41 characters; the last value is no known entity.
+    label = "service_account_for_the_nightly_export_of_reports_key"
+    keys = [f"{i:040x}" for i in range(2**150, 2**150 + 8)] + ["ab12cd34ef56ab12"]
+    rows = [(i, f"{label} = {k}") for i, k in enumerate(keys)] + [(100, "Write to ann@example.org or call +1 555 010 9999."), (101, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in pd.document_personal_data(spark, str(tmp_path)).collect()}
+    assert all(got[i].n_secret == 1 for i in range(len(keys)))
+    assert (got[100].n_email, got[100].n_phone, got[100].n_secret, got[101].spans) == (1, 1, 0, "")

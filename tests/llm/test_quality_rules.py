@@ -46,11 +46,12 @@ def test_false_rejections_stay_within_the_bound(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001.replace('sf0.01', 'sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     rows = qr.measure(docs.select("doc_id", "text")).select("row.doc_id", *qr.COUNTS).join(labels, "doc_id")
     rows = rows.withColumn("good", F.col("quality") == 1).withColumn("stratum", F.lit("all")).cache()
-    cutoffs = qr.learn_cutoffs(rows.where("doc_id % 2 = 0"), max_share=0.01)
+    cutoffs = qr.learn_cutoffs(rows.where("doc_id % 2 = 0"), max_share=0.05)
     assert {name for _, name in cutoffs} == set(qr.signals())
     rest = rows.where(~qr.base_failed() & (F.col("doc_id") % 2 == 1))
     lost = rest.groupBy("good").agg(F.avg(qr.rejected(cutoffs, F.col("stratum")).cast("int")).alias("share")).collect()
     lost = {r.good: r.share for r in lost}
+    # The limit holds for all rules together.
     assert lost[True] < 0.05 and lost[False] > 0.8
     rows.unpersist()
 
