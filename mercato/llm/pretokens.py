@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from mercato.llm.ragged import FOLD_CASE, Words, hash_spans
 
 # What a memo may hold before it starts afresh, and the units that are tokenized in one call.
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 64 << 20
 SOLVED_AT_ONCE = 4096
 
 SPACE, LETTER, DIGIT, SIGN, ATTACHED = range(5)
@@ -104,6 +104,7 @@ class UnitMemo:
         slot[known] = self.slots[at[known]] if known.any() else 0
         if not known.all():
             new = np.flatnonzero(~known)
+            new = new[np.argsort(distinct[new])]
             sample = np.empty(len(distinct), np.int64)
             sample[code[::-1]] = np.arange(len(code))[::-1]
             folded = (FOLD_CASE[data] if self.fold_case else data).tobytes()
@@ -114,9 +115,8 @@ class UnitMemo:
             self.sizes = np.concatenate([self.sizes, sizes])
             self.starts = np.concatenate([self.starts, self.filled + np.cumsum(sizes) - sizes])
             self._append(values)
-            keys = np.concatenate([self.keys, distinct[new]])
-            order = np.argsort(keys, kind="stable")
-            self.keys, self.slots = keys[order], np.concatenate([self.slots, slot[new]])[order]
+            place = np.searchsorted(self.keys, distinct[new])
+            self.keys, self.slots = np.insert(self.keys, place, distinct[new]), np.insert(self.slots, place, slot[new])
         return slot[code]
 
     def _append(self, values: np.ndarray) -> None:
