@@ -1,7 +1,7 @@
 """Reusable DataFrame operators."""
 
 from mercato.operators.aggregates import group_aggregate, table_max, trailing_window, value_counts
-from mercato.operators.dedup import drop_duplicate_rows, extra_copies
+from mercato.operators.dedup import drop_duplicate_rows
 from mercato.operators.joins import keep_known, lookup_join, orphan_rows, period_over_period, resolve_key
 from mercato.operators.ranking import (
     global_row_number,
@@ -13,7 +13,6 @@ from mercato.operators.ranking import (
 
 __all__ = [
     "drop_duplicate_rows",
-    "extra_copies",
     "global_row_number",
     "group_aggregate",
     "keep_known",

@@ -15,16 +15,6 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def extra_copies(df: DataFrame, copies_col: str = "extra_copies") -> DataFrame:
-    """One row per repeated row, with how many copies beyond the first exist."""
-    cols = df.columns
-    return (
-        df.groupBy(*cols)
-        .agg((F.count(F.lit(1)) - 1).alias(copies_col))
-        .where(F.col(copies_col) > 0)
-    )
-
-
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Emit each row ``count_col`` times (rows with a count below 1 vanish).
 

@@ -176,12 +176,17 @@ def fact_returns(returns: DataFrame, sales_fact: DataFrame, products_dim: DataFr
     product, counting every return status and never capped; it is null for a
     product never sold.  Both sides of the rate are aggregated per product
     before being joined back, so a popular product is never one hot group.
+    The returns with their sales are written once, so the sales fact is read
+    twice: for them and for the units sold.
     """
     sale_cols = sales_fact.select(
         "sale_id", "unit_price", "net", F.col("channel").alias("__sale_channel")
     )
     with_sale = returns.join(sale_cols, "sale_id", "left").withColumnRenamed("__sale_channel", "channel")
-    with_cat = lookup_join(with_sale, products_dim, ["product_id"], ["category", "subcategory", "product_line"])
+    store = LayerStore(returns.sparkSession, new_work_dir(returns.sparkSession, "returns"))
+    with_cat = store.write(
+        "with_sale", lookup_join(with_sale, products_dim, ["product_id"], ["category", "subcategory", "product_line"])
+    )
     returned = with_cat.groupBy("product_id").agg(F.sum("returned_quantity").alias("__returned"))
     rates = units_sold(sales_fact).join(returned, "product_id", "left").select(
         "product_id",

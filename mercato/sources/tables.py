@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from mercato.schemas import RAW_SCHEMAS
@@ -58,10 +59,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable table is at ``path`` (only the schema is resolved)."""
+def table_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> bool:
+    """True when a readable table is at ``path`` (only the schema is resolved).
+
+    With a known ``schema`` a table without any file counts too.
+    """
     try:
-        spark.read.parquet(path).schema
+        (spark.read.schema(schema) if schema else spark.read).parquet(path).schema
         return True
     except AnalysisException:
         return False

@@ -13,7 +13,7 @@ from mercato.sources.csv import read_csv, write_csv
 from mercato.sources.export import export_by_month
 from mercato.sources.jdbc import JdbcSource, MissingCredentialError
 from mercato.sources.publish import copy_tables, write_manifest
-from mercato.sources.tables import LayerStore
+from mercato.sources.tables import LayerStore, SourceTables
 from mercato.streaming import land_stream, read_landed, run_until_caught_up, sales_file_stream
 
 T1 = dt.datetime(2025, 6, 9, 2, 0, tzinfo=dt.timezone.utc)
@@ -157,3 +157,12 @@ def test_shared_dir_is_required_on_a_cluster_but_made_in_local_mode():
     made = shared_dir(local)
     assert os.path.isdir(made) and local.sparkContext.getCheckpointDir() == made
     assert shared_dir(local) == made
+
+
+def test_a_table_landed_without_rows_exists(spark, tmp_path, sf0001):
+    root, now = str(tmp_path / "bronze"), dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    returns = SourceTables(spark, sf0001)["product_returns"]
+    bronze.land_batch(returns.limit(0), root, "product_returns", "b1", now, "test")
+    batch = bronze.BronzeBatch(spark, root, "b1")
+    assert batch.exists("product_returns") and batch["product_returns"].count() == 0
+    assert not batch.exists("stock_snapshots")

@@ -54,3 +54,10 @@ def test_approximate_transactions_within_five_percent(spark):
         | (F.col("net_sales") != F.col("exact_net"))
     )
     assert off.count() == 0
+
+
+def test_returns_read_the_sales_fact_once_after_their_own_join(spark):
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    plan = plan_of(gold.model_for(spark, source)["fact_returns"])
+    # The join of returns and sales was written; only the units sold are left to read.
+    assert len(re.findall(r"FileScan parquet .*fact_sales", plan)) == 1
