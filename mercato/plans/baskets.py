@@ -47,6 +47,6 @@ def basket_affinity(contents: DataFrame) -> DataFrame:
 
 def basket_affinity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Affinity of all pairs of subcategories in the sales fact."""
-    model = gold.model_for(spark, source_dir, persist_sales=False)
+    model = gold.written_model(spark, source_dir, persist_sales=False)
     store = LayerStore(spark, new_work_dir(spark, "baskets"))
     return basket_affinity(store.write("contents", basket_contents(model["fact_sales"], model["dim_products"])))

@@ -19,7 +19,7 @@ from mercato.config import (
     DEFAULT_RULES, GOLD_SOURCES, GOLD_TABLES, SILVER_SOURCES, SILVER_TABLES, SOURCE_TABLES, RetailRules,
 )
 from mercato.plans import quality
-from mercato.plans.gold import GoldModel, write_gold_layer
+from mercato.plans.gold import GoldModel, model_for, write_gold_layer
 from mercato.plans.runs import RunLog
 from mercato.plans.silver import SilverTables, write_silver_layer
 from mercato.session import new_work_dir
@@ -27,6 +27,7 @@ from mercato.sources import bronze
 from mercato.sources.export import export_by_month
 from mercato.sources.publish import copy_tables, write_manifest
 from mercato.sources.tables import LayerStore, SourceTables
+from mercato.sources.written import WrittenLayers
 
 
 @dataclass(frozen=True)
@@ -69,13 +70,23 @@ def build_layers(spark: SparkSession, source, area: RunArea, rules: RetailRules
     silver_store, gold_store = area.store("silver", spark), area.store("gold", spark)
     silver_rows = write_silver_layer(spark, source, silver_store, silver_tables)
     silver = SilverTables(source)
-    for name in silver_tables:
-        silver._built[name] = silver_store.read(name)
+    silver.use(silver_store, silver_tables)
     model = GoldModel(silver, rules)
     gold_rows = write_gold_layer(spark, model, gold_store, gold_tables)
     return silver_store, gold_store, silver_rows, gold_rows
 
 
+def checked_layers(spark: SparkSession, source_dir: str) -> tuple[LayerStore, LayerStore]:
+    """The silver and gold layers of a source export, built only if no earlier job wrote both."""
+    layers = WrittenLayers(spark, source_dir)
+    silver, gold = layers.find("silver", SILVER_TABLES), layers.find("gold", GOLD_TABLES)
+    if not (silver and gold):
+        silver, gold, _, _ = build_layers(spark, SourceTables(spark, source_dir), RunArea(new_work_dir(spark, "layers")))
+        layers.add("silver", silver)
+        layers.add("gold", gold)
+    return silver, gold
+
+
 def found_tables(spark: SparkSession, source: SourceTables, silver: LayerStore, gold: LayerStore) -> dict:
     """Which expected tables can be read, per layer (bronze means the raw tables).
 
@@ -223,9 +234,12 @@ def bronze_ingestion_job(spark: SparkSession, source_dir: str, batch_id: str | N
 
 
 def partitioned_kpi_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the gold layer, then export the daily KPI table by year and month."""
+    """Export the daily KPI table by year and month, from a written gold layer if there is one."""
     area = RunArea(new_work_dir(spark, "export"))
-    _, gold_store, _, _ = build_layers(spark, SourceTables(spark, source_dir), area)
+    gold_store = WrittenLayers(spark, source_dir).find("gold", GOLD_TABLES)
+    if gold_store is None:
+        gold_store = area.store("gold", spark)
+        gold_store.write("kpi_daily_sales", model_for(spark, source_dir, persist_sales=False)["kpi_daily_sales"])
     report = export_by_month(spark, gold_store.path("kpi_daily_sales"), area.export)
     return report.select("year", "month", "row_count")
 

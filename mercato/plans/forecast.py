@@ -81,6 +81,6 @@ def demand_forecast(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
 def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast of the next two weeks, with the last two known ones for comparison."""
-    model = gold.model_for(spark, source_dir, persist_sales=False)
+    model = gold.written_model(spark, source_dir, persist_sales=False)
     lines = gold.with_group_keys(model["fact_sales"], model["dim_stores"], model["dim_products"])
     return demand_forecast(LayerStore(spark, new_work_dir(spark, "forecast")).write("daily", daily_units(lines)))

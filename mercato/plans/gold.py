@@ -21,6 +21,7 @@ from mercato.config import (
     DEFAULT_SEGMENT,
     GOLD_TABLES,
     NOT_INFORMED,
+    SILVER_TABLES,
     RetailRules,
 )
 from mercato.functions import map_with_default, pseudonymize, safe_ratio
@@ -38,6 +39,7 @@ from mercato.operators import (
 from mercato.plans.silver import SilverTables
 from mercato.session import new_work_dir
 from mercato.sources.tables import LayerStore, SourceTables
+from mercato.sources.written import WrittenLayers
 
 
 
@@ -567,6 +569,18 @@ def model_for(
     return GoldModel(SilverTables(SourceTables(spark, source_dir)), rules, store)
 
 
+def written_model(
+    spark: SparkSession, source_dir: str, rules: RetailRules = DEFAULT_RULES, persist_sales: bool = True
+) -> GoldModel:
+    """Like :func:`model_for`, for reports: layers already written from the same files are read, not built."""
+    layers, model = WrittenLayers(spark, source_dir, rules), model_for(spark, source_dir, rules, persist_sales)
+    if silver := layers.find("silver", SILVER_TABLES):
+        model.silver.use(silver)
+    if gold := layers.find("gold", GOLD_TABLES):
+        model.tables = {name: gold.read(name) for name in GOLD_TABLES}
+    return model
+
+
 def write_gold_layer(
     spark: SparkSession, model: GoldModel, store: LayerStore, tables: Sequence[str] = GOLD_TABLES
 ) -> DataFrame:
@@ -588,9 +602,11 @@ def write_gold_layer(
 
 def gold_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the gold layer into a fresh folder of the shared area; report rows per table."""
-    store = LayerStore(spark, new_work_dir(spark, "gold"))
+    layers, store = WrittenLayers(spark, source_dir), LayerStore(spark, new_work_dir(spark, "gold"))
     model = GoldModel(SilverTables(SourceTables(spark, source_dir)))
-    return write_gold_layer(spark, model, store)
+    report = write_gold_layer(spark, model, store)
+    layers.add("gold", store)
+    return report
 
 
 # Gold tables that read the sales fact more than once.

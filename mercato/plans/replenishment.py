@@ -47,6 +47,6 @@ def replenishment_orders(
 
 def replenishment_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders proposed from the latest stock and the last two weeks of sales."""
-    model = gold.model_for(spark, source_dir)
+    model = gold.written_model(spark, source_dir)
     consumption = gold.average_consumption(model["fact_sales"])
     return replenishment_orders(model.silver["stock"], consumption, model["dim_products"], model["dim_stores"])

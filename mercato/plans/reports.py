@@ -192,7 +192,7 @@ def drop_duplicate_sales(sales: DataFrame, store: LayerStore) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def _model(spark: SparkSession, source_dir: str, persist_sales: bool = True) -> gold.GoldModel:
-    return gold.model_for(spark, source_dir, persist_sales=persist_sales)
+    return gold.written_model(spark, source_dir, persist_sales=persist_sales)
 
 
 def average_consumption_14d_job(spark, source_dir):

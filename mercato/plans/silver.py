@@ -41,6 +41,7 @@ from mercato.functions.parse import MONEY_TYPE
 from mercato.operators import resolve_key
 from mercato.session import new_work_dir
 from mercato.sources.tables import LayerStore, SourceTables
+from mercato.sources.written import WrittenLayers
 
 
 def standard_country(c) -> F.Column:
@@ -277,6 +278,10 @@ class SilverTables:
         self.source = source
         self._built: dict[str, DataFrame] = {}
 
+    def use(self, store: LayerStore, tables: Sequence[str] = SILVER_TABLES) -> None:
+        """Read ``tables`` from a written layer instead of building them."""
+        self._built.update({name: store.read(name) for name in tables})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
             self._built[name] = self._build(name)
@@ -338,8 +343,10 @@ silver_returns_job = _silver_job("returns")
 
 def silver_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the silver layer to a fresh folder of the shared area; report rows per table."""
-    store = LayerStore(spark, new_work_dir(spark, "silver"))
-    return write_silver_layer(spark, SourceTables(spark, source_dir), store)
+    layers, store = WrittenLayers(spark, source_dir), LayerStore(spark, new_work_dir(spark, "silver"))
+    report = write_silver_layer(spark, SourceTables(spark, source_dir), store)
+    layers.add("silver", store)
+    return report
 
 
 SILVER_FROM_BRONZE_COLUMNS = (
