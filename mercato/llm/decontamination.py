@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.llm.ragged import Words, byte_set, find_words, hash_spans, slices, text_bytes
+from mercato.session import new_work_dir
 
 WINDOW = 10
 # Test items that one automaton holds at most, in bytes of text; more are searched in blocks.
@@ -163,23 +164,48 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: st
     items without words match nothing; an item without an id hits words but
     is not listed; repeated items and rows are fine.
 
-    The items are searched in blocks of about ``ITEM_BYTES``, so neither the
-    driver nor a task holds more than one block's automaton at a time per step.
+    The items are searched in blocks of about ``ITEM_BYTES``, one after the other,
+    so the driver and every task hold one automaton at a time.  What all blocks
+    but the last find is written, by digest of the text, and joined back.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // ITEM_BYTES + 1
-    empty = F.array().cast
-    found = docs.select(
-        F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"),
-        empty("array<int>").alias("spans"), empty("array<string>").alias("items"),
-    )
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    for number in range(blocks):
+    context = docs.sparkSession.sparkContext
+
+    def automaton(number: int):
         own = [tuple(r) for r in items.where(block == number).collect()]
-        shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(own, window))
-        found = found.mapInArrow(_search(shared, text), found.schema)
-    return found
+        return context.broadcast(ItemAutomaton(own, window))
+
+    empty = F.array().cast
+    spans, names = empty("array<int>").alias("spans"), empty("array<string>").alias("items")
+    found = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"), spans, names)
+    if blocks > 1:
+        hits = _written_hits(docs, text, (automaton(number) for number in range(blocks - 1)))
+        row = docs.select(F.struct("*").alias("row"))
+        found = row.join(hits, F.sha2(F.col("row").getField(text), 256) == F.col("digest"), "left").select(
+            "row", F.lit(0).cast("long").alias("n_words"),
+            F.coalesce("hit_spans", spans).alias("spans"), F.coalesce("hit_items", names).alias("items"),
+        )
+    return found.mapInArrow(_search(automaton(blocks - 1), text), found.schema)
+
+
+def _written_hits(docs: DataFrame, text: str, automata: Iterator) -> DataFrame:
+    """Spans and items that the automata find in each distinct text with a hit, by its digest."""
+    path = new_work_dir(docs.sparkSession, "benchmark-hits")
+    texts = docs.select(
+        F.struct(F.col(text)).alias("row"), F.lit(0).cast("long").alias("n_words"),
+        F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"),
+    )
+    for shared in automata:
+        hits = texts.mapInArrow(_search(shared, text), texts.schema).where(F.size("spans") > 0)
+        hits.select(F.sha2(F.col("row").getField(text), 256).alias("digest"), "spans", "items").write.mode("append").parquet(path)
+        shared.destroy()
+    # Copies of a text have equal hits in a block, so a digest gathers one list per block at most.
+    return docs.sparkSession.read.parquet(path).groupBy("digest").agg(
+        F.flatten(F.collect_set("spans")).alias("hit_spans"), F.flatten(F.collect_set("items")).alias("hit_items")
+    )
 
 
 def _search(shared, text: str):
@@ -192,7 +218,9 @@ def _search(shared, text: str):
                 hits: dict[int, list[tuple[int, int, str | None]]] = {}
                 for row, first, stretch in automaton.stretches(words, hashes):
                     hits.setdefault(row, []).extend((first + a, first + b, i) for a, b, i in automaton.read(stretch))
-                for row, own in hits.items():
+                # Spans of earlier blocks may overlap each other, too.
+                for row in {*hits, *(i for i, known in enumerate(spans) if known)}:
+                    own = hits.get(row, [])
                     spans[row] = _merged([*zip(spans[row][::2], spans[row][1::2]), *((a, b) for a, b, _ in own)])
                     names[row] = sorted({*names[row], *(i for *_, i in own if i is not None)})
                 yield pa.RecordBatch.from_arrays(

@@ -47,7 +47,17 @@ def test_hits_equal_brute_force(spark):
 
 def test_items_in_blocks_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(dc, "ITEM_BYTES", 60)
-    check(spark, random_texts(60, 40, 3), [*enumerate(random_texts(12, 9, 4)), (2, "a b")], 4)
+    texts = random_texts(60, 40, 3)
+    check(spark, [*texts, *texts[:9], None, ""], [*enumerate(random_texts(12, 9, 4)), (2, "a b")], 4)
+
+
+def test_tasks_have_one_python_step_however_large_the_benchmark_is(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b a b"), (1, None)], "doc_id long, text string")
+    items = spark.createDataFrame([*enumerate(random_texts(40, 9, 5))], "item_id long, text string")
+    steps = lambda: dc.find_items(docs, items, 3)._jdf.queryExecution().executedPlan().toString().count("MapInArrow")
+    few = steps()
+    monkeypatch.setattr(dc, "ITEM_BYTES", 100)
+    assert steps() == few
 
 
 def test_removal_cuts_passages_and_drops_covered_documents(spark):
