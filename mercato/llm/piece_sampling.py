@@ -36,8 +36,8 @@ SAMPLES = 2
 SEED = 17
 # Weight of a piece: (rank + shift) to the power of -smoothness.  Lower powers sample more evenly.
 ZIPF_SHIFT, SMOOTHNESS = 100, 0.3
-# Once a unit has given two segmentations, rest of it below this share is not opened again.
-LEAST_REST = 1e-4
+# Share of segmentations that are left but too unlikely for the precision of the sums.
+LEAST_REST = 1e-9
 # Lattices that a worker keeps for units that recur.
 LATTICE_BYTES = 64 << 20
 
@@ -96,6 +96,26 @@ class Lattices:
             self.joined[raw[:-1], raw[1:]] = True
         self.joined[:, 0x80:0xC0] = True
         self.memo = UnitMemo(self.solve, LATTICE_BYTES, fold_case=False)
+        # The bytes of every piece, one after the other.
+        normal = set(normal)
+        own = [
+            library.id_to_piece(i).replace("▁", " ").encode() if i in normal else bytes([i - self.byte]) if library.is_byte(i) else b""
+            for i in range(size)
+        ]
+        self.length = np.array([len(b) for b in own], np.int32)
+        self.start = np.cumsum(self.length, dtype=np.int32) - self.length
+        self.bytes = np.frombuffer(b"".join(own), np.uint8)
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The text of each list of ids, without the space that every text begins with.
+
+        ``ends`` has the first position in ``ids`` of every list, and the end of the last.
+        """
+        length = self.length[ids]
+        first = np.concatenate([[0], np.cumsum(length)])
+        data = self.bytes[np.repeat(self.start[ids] - first[:-1], length) + np.arange(first[-1])].tobytes()
+        edges = first[ends].tolist()
+        return [data[low + 1 : high] for low, high in zip(edges[:-1], edges[1:])]
 
     def find_units(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         cut = np.ones(len(data) + 1, bool)
@@ -166,12 +186,12 @@ def _uniform(code: np.ndarray) -> np.ndarray:
 
 
 class Paths:
-    """One drawn segmentation of every unit: pieces by unit, and each unit's log-probability."""
+    """One drawn segmentation of each unit in ``unit``: pieces by unit, and each unit's log-probability."""
 
-    def __init__(self, edges: dict[str, np.ndarray], begin: np.ndarray, nodes: np.ndarray, ends: np.ndarray, code: np.ndarray):
+    def __init__(self, edges: dict[str, np.ndarray], begin: np.ndarray, nodes: np.ndarray, ends: np.ndarray, code: np.ndarray, unit: np.ndarray):
         self.log = np.zeros(len(nodes))
         count = np.zeros(len(nodes), np.int64)
-        steps, unit, node = [], np.arange(len(nodes)), nodes.copy()
+        steps, node, code = [], nodes[unit], code[unit]
         while len(unit):
             code = mix(code + _STEP)
             # The edges of a node are few: go on from its first until the draw is covered.
@@ -192,34 +212,45 @@ class Paths:
             self.pieces[self.first[unit] + number] = piece
 
 
-def _other_way(edges: np.ndarray, taken: list[tuple[int, ...]], noise: random.Random) -> tuple[tuple[int, ...], float]:
-    """Draw a segmentation of one unit that is not among ``taken``, with its log-probability."""
+def _other_way(edges: np.ndarray, taken: list[tuple[int, ...]], noise: random.Random) -> tuple[tuple[int, ...], float, bool]:
+    """Draw a segmentation of one unit that is not among ``taken``.
+
+    Returns it with its log-probability and whether the unit has more.  There
+    must be one that is not taken.
+    """
     ways: dict[int, list[tuple[int, int, float]]] = {}
     for at, to, piece, _, log in edges.tolist():
         ways.setdefault(at, []).append((to, piece, math.exp(log)))
     end = int(edges["to"].max())
-    while True:
-        # Leave the latest segmentation at some piece, chosen by the probability of doing so.
-        at, left, exits = 0, 1.0, []
-        for piece in taken[-1]:
-            to, share = next((t, p) for t, i, p in ways[at] if i == piece)
-            rest = sum(p for t, i, p in ways[at] if i != piece)
-            exits.append((at, piece, left * rest))
-            at, left = to, left * share
-        place = noise.choices(range(len(exits)), [e[2] for e in exits])[0]
-        at, avoided, _ = exits[place]
-        path = list(taken[-1][:place])
-        while at < end:
-            options = [w for w in ways[at] if w[1] != avoided]
-            at, piece, _ = noise.choices(options, [w[2] for w in options])[0]
-            path.append(piece)
-            avoided = None
-        if tuple(path) not in taken:
-            at, total = 0, 0.0
-            for piece in path:
-                at, share = next((t, p) for t, i, p in ways[at] if i == piece)
-                total += math.log(share)
-            return tuple(path), total
+    # Segmentations from each character on; beyond the number taken it does not matter how many.
+    many = len(taken) + 2
+    count = {end: 1}
+    for at in sorted(ways, reverse=True):
+        count[at] = min(many, sum(count[to] for to, _, _ in ways[at]))
+    # Each taken one with its probability from every piece on.
+    onward = []
+    for path in taken:
+        at, shares = 0, []
+        for piece in path:
+            at, share = next((t, p) for t, i, p in ways[at] if i == piece)
+            shares.append(share)
+        for k in range(len(shares) - 2, -1, -1):
+            shares[k] *= shares[k + 1]
+        onward.append((path, shares))
+    at, total, found = 0, 0.0, []
+    while at < end:
+        options, step = ways[at], len(found)
+        weights = [p for _, _, p in options]
+        if onward:
+            for k, (to, piece, share) in enumerate(options):
+                same = [shares[step] for path, shares in onward if path[step] == piece]
+                if same:
+                    weights[k] = max(share - sum(same), LEAST_REST * share) if count[to] > len(same) else 0.0
+        at, piece, share = noise.choices(options, weights)[0]
+        onward = [own for own in onward if own[0][step] == piece]
+        found.append(piece)
+        total += math.log(share)
+    return tuple(found), total, count[0] > len(taken) + 1
 
 
 def _expand_bytes(pieces: np.ndarray, byte: int) -> np.ndarray:
@@ -255,15 +286,15 @@ def sample_texts(column: pa.Array, keys: np.ndarray, lattices: Lattices, samples
     def noise(sample: int) -> np.ndarray:
         return mix(mix(keys + _STEP * np.full(1, sample, np.uint64))[row] + place)
 
-    drawn, parts, top, opened, taken = [], [], [], [], []
+    parts, top, opened, taken = [], [], [], []
     rows = len(first) - 1
     out: list[list[_Segments]] = [[] for _ in range(rows)]
     totals = np.zeros((samples, rows))
     for sample in range(samples):
-        fresh = Paths(columns, start_of, nodes, ends, noise(2 * sample))
-        drawn.append(fresh)
-        logs = fresh.log.copy()
+        logs = np.zeros(len(unit))
         lost = np.zeros(len(unit))  # probability of segmentations of a unit that are used up
+        ended = np.zeros(len(unit), bool)  # units without any other segmentation
+        wanted = np.full(len(unit), sample == 0)
         origin = [None] * rows
         if sample == 0:
             best = -np.log(-np.log(_uniform(mix(keys + _STEP))))
@@ -285,13 +316,18 @@ def sample_texts(column: pa.Array, keys: np.ndarray, lattices: Lattices, samples
                 used = list(taken[parent][i]) if opened[parent][i] == at else []
                 used.append(out[i][parent].of_unit(at))
                 edge = slice(edge_first[unit[at]], edge_first[unit[at] + 1])
-                way, log = _other_way(edges[edge], used, random.Random(int(mix(keys[i : i + 1] + np.uint64(sample))[0])))
+                way, log, more = _other_way(edges[edge], used, random.Random(int(mix(keys[i : i + 1] + np.uint64(sample))[0])))
                 before = out[i][parent]
                 logs[low:at] = top[parent][low:at]
                 logs[at] = log
+                ended[at] = not more
+                wanted[at + 1 : high] = True
                 ways = edges[edge]
                 lost[at] = sum(_way_share(ways, w) for w in used)
                 origin[i] = (before, at, way, used)
+        # Only what follows the changed unit is drawn anew.
+        fresh = Paths(columns, start_of, nodes, ends, noise(2 * sample), np.flatnonzero(wanted))
+        logs[wanted] = fresh.log[wanted]
         opened.append(begin)
         taken.append([o[3] if o else [] for o in origin])
         top.append(logs)
@@ -299,7 +335,8 @@ def sample_texts(column: pa.Array, keys: np.ndarray, lattices: Lattices, samples
         prefix = summed[:-1] - summed[first[:-1]][row]
         with np.errstate(divide="ignore", invalid="ignore"):
             rest = 1 - np.exp(logs) - lost
-            mass = np.where(rest > np.where(lost > 0, LEAST_REST, 1e-12), prefix + np.log(np.maximum(rest, 1e-300)), -np.inf)
+            rest = np.where(lost > 0, np.maximum(rest, LEAST_REST), rest)
+            mass = np.where((rest > 1e-12) & ~ended, prefix + np.log(np.maximum(rest, 1e-300)), -np.inf)
             gumbel = mass - np.log(-np.log(_uniform(mix(noise(2 * sample + 1)))))
             # No part may score above the segmentation that was drawn from their union.
             score = -np.logaddexp(-best[row], -gumbel)
@@ -360,8 +397,9 @@ def sample_segmentations(
     """Up to ``samples`` different segmentations of every whole text.
 
     One row per text and sample: the key, ``sample`` (from 0, in the order
-    drawn), ``ids``, ``log_prob`` and ``inclusion`` (the probability to be among
-    the samples, for weighting).  A text with fewer segmentations gives all it
+    drawn), ``ids``, ``log_prob``, ``inclusion`` (the probability to be among
+    the samples, for weighting) and ``decodes`` (whether the ids give the text
+    again; false only for texts with the sign that stands for a space).  A text with fewer segmentations gives all it
     has; null and empty texts have one, without ids.  Equal keys with equal
     texts give equal samples.
     """
@@ -375,17 +413,19 @@ def sample_segmentations(
                 codes = part.column("code").to_numpy().view(np.uint64)
                 found = sample_texts(part.column("text"), codes, lattices, samples)
                 rows = [(i, n, *s) for i, own in enumerate(found) for n, s in enumerate(own)]
-                ids = [r[2] for r in rows]
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+                ids = np.concatenate([r[2] for r in rows]).astype(np.int32)
+                ends = np.concatenate([[0], np.cumsum([len(r[2]) for r in rows])]).astype(np.int32)
+                texts = pc.fill_null(part.column("text"), "").cast(pa.binary()).to_pylist()
+                same = [own == texts[r[0]] for own, r in zip(lattices.decode(ids, ends), rows)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key").take(pa.array([r[0] for r in rows])), pa.array([r[1] for r in rows], pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32))),
-                     pa.array([r[3] for r in rows]), pa.array([r[4] for r in rows])],
-                    names=[key, "sample", "ids", "log_prob", "inclusion"],
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)),
+                     pa.array([r[3] for r in rows]), pa.array([r[4] for r in rows]), pa.array(same)],
+                    names=[key, "sample", "ids", "log_prob", "inclusion", "decodes"],
                 )
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.xxhash64(docs[key], F.lit(seed)).alias("code"))
-    return rows.mapInArrow(encode, f"`{key}` {kind}, sample int, ids array<int>, log_prob double, inclusion double")
+    return rows.mapInArrow(encode, f"`{key}` {kind}, sample int, ids array<int>, log_prob double, inclusion double, decodes boolean")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

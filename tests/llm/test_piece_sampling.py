@@ -52,10 +52,18 @@ def test_first_sample_and_inclusion_follow_the_probabilities():
 
 def test_all_segmentations_are_found_when_there_are_few():
     lattices = ps.Lattices(MODEL)
-    exact = all_ways(lattices, "it")
-    own = ps.sample_texts(pa.array(["it"]), np.array([5], np.uint64), lattices, len(exact) + 2)[0]
-    assert {tuple(ids.tolist()) for ids, _, _ in own} == set(exact)
-    assert all(inclusion == 1 for *_, inclusion in own)
+    for text in ("it", "on it", "the cat"):
+        exact = all_ways(lattices, text)
+        for key in (5, 6):
+            own = ps.sample_texts(pa.array([text]), np.array([key], np.uint64), lattices, len(exact) + 2)[0]
+            assert len(own) == len(exact) and {tuple(ids.tolist()) for ids, _, _ in own} == set(exact)
+            assert all(inclusion == 1 for *_, inclusion in own)
+
+
+def test_text_with_the_sign_for_a_space_does_not_decode_to_itself(spark):
+    docs = spark.createDataFrame([(1, "a▁b"), (2, "a b")], "doc_id long, text string")
+    found = ps.sample_segmentations(docs, MODEL).collect()
+    assert {(r.doc_id, r.decodes) for r in found} == {(1, False), (2, True)}
 
 
 def test_samples_decode_to_the_text(spark):
@@ -66,7 +74,7 @@ def test_samples_decode_to_the_text(spark):
     texts = {(None if i == 3 else min(i, 8)): t or "" for i, t in enumerate(TEXTS[:9])}
     for r in rows:
         expected = texts[r.doc_id] if r.doc_id != 8 else r.decoded
-        assert r.decoded == expected == library.decode(r.ids)
+        assert r.decoded == expected == library.decode(r.ids) and r.decodes
     assert Counter(r.doc_id for r in rows)[5] == 3 and Counter(r.doc_id for r in rows)[0] == 1
     assert sorted(map(str, rows)) == sorted(map(str, ps.decode(encoded.repartition(1), MODEL).collect()))
     assert ps.sample_segmentations(docs.limit(0), MODEL).count() == 0
