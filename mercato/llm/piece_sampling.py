@@ -112,8 +112,10 @@ class Lattices:
         ``ends`` has the first position in ``ids`` of every list, and the end of the last.
         """
         length = self.length[ids]
-        first = np.concatenate([[0], np.cumsum(length)])
-        data = self.bytes[np.repeat(self.start[ids] - first[:-1], length) + np.arange(first[-1])].tobytes()
+        first = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
+        at = np.arange(first[-1], dtype=np.int32 if first[-1] < 1 << 31 else np.int64)
+        at += np.repeat((self.start[ids] - first[:-1]).astype(at.dtype), length)
+        data = self.bytes[at].tobytes()
         edges = first[ends].tolist()
         return [data[low + 1 : high] for low, high in zip(edges[:-1], edges[1:])]
 
@@ -191,7 +193,7 @@ class Paths:
     def __init__(self, edges: dict[str, np.ndarray], begin: np.ndarray, nodes: np.ndarray, ends: np.ndarray, code: np.ndarray, unit: np.ndarray):
         self.log = np.zeros(len(nodes))
         count = np.zeros(len(nodes), np.int64)
-        steps, node, code = [], nodes[unit], code[unit]
+        steps, node = [], nodes[unit]
         while len(unit):
             code = mix(code + _STEP)
             # The edges of a node are few: go on from its first until the draw is covered.
@@ -271,7 +273,9 @@ def sample_texts(column: pa.Array, keys: np.ndarray, lattices: Lattices, samples
     slot = lattices.memo.look_up(data, units)
     memo = lattices.memo
     # The lattices of this batch's distinct units, side by side, with numbered nodes.
-    own, unit = np.unique(slot, return_inverse=True)
+    present = np.zeros(len(memo.sizes), bool)
+    present[slot] = True
+    own, unit = np.flatnonzero(present), (np.cumsum(present) - 1)[slot]
     size = memo.sizes[own]
     edge_first = np.concatenate([[0], np.cumsum(size)])
     edges = memo.values[np.repeat(memo.starts[own] - edge_first[:-1], size) + np.arange(edge_first[-1])] if len(own) else np.empty(0, EDGE)
@@ -283,8 +287,8 @@ def sample_texts(column: pa.Array, keys: np.ndarray, lattices: Lattices, samples
     row, first = units.row, units.first
     place = (np.arange(len(unit)) - first[:-1][row]).astype(np.uint64)
 
-    def noise(sample: int) -> np.ndarray:
-        return mix(mix(keys + _STEP * np.full(1, sample, np.uint64))[row] + place)
+    def noise(sample: int, units: np.ndarray) -> np.ndarray:
+        return mix(mix(keys + _STEP * np.full(1, sample, np.uint64))[row[units]] + place[units])
 
     parts, top, opened, taken = [], [], [], []
     rows = len(first) - 1
@@ -326,21 +330,24 @@ def sample_texts(column: pa.Array, keys: np.ndarray, lattices: Lattices, samples
                 lost[at] = sum(_way_share(ways, w) for w in used)
                 origin[i] = (before, at, way, used)
         # Only what follows the changed unit is drawn anew.
-        fresh = Paths(columns, start_of, nodes, ends, noise(2 * sample), np.flatnonzero(wanted))
+        drawn = np.flatnonzero(wanted)
+        fresh = Paths(columns, start_of, nodes, ends, noise(2 * sample, drawn), drawn)
         logs[wanted] = fresh.log[wanted]
         opened.append(begin)
         taken.append([o[3] if o else [] for o in origin])
         top.append(logs)
         summed = np.concatenate([[0.0], np.cumsum(logs)])
-        prefix = summed[:-1] - summed[first[:-1]][row]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            rest = 1 - np.exp(logs) - lost
-            rest = np.where(lost > 0, np.maximum(rest, LEAST_REST), rest)
-            mass = np.where((rest > 1e-12) & ~ended, prefix + np.log(np.maximum(rest, 1e-300)), -np.inf)
-            gumbel = mass - np.log(-np.log(_uniform(mix(noise(2 * sample + 1)))))
-            # No part may score above the segmentation that was drawn from their union.
-            score = -np.logaddexp(-best[row], -gumbel)
-        score[~np.isfinite(mass) | (np.arange(len(unit)) < begin[row]) | ~np.isfinite(best[row])] = -np.inf
+        # Parts begin at the changed unit; what is before it belongs to earlier samples.
+        live = np.flatnonzero((np.arange(len(unit)) >= begin[row]) & np.isfinite(best[row]))
+        prefix = summed[live] - summed[first[row[live]]]
+        rest = 1 - np.exp(logs[live]) - lost[live]
+        rest = np.where(lost[live] > 0, np.maximum(rest, LEAST_REST), rest)
+        some = (rest > 1e-12) & ~ended[live]
+        live = live[some]
+        gumbel = prefix[some] + np.log(rest[some]) - np.log(-np.log(_uniform(noise(2 * sample + 1, live))))
+        # No part may score above the segmentation that was drawn from their union.
+        score = np.full(len(unit), -np.inf)
+        score[live] = -np.logaddexp(-best[row[live]], -gumbel)
         parts.append(score)
         totals[sample] = summed[first[1:]] - summed[first[:-1]]
         for i in range(rows):
@@ -409,7 +416,7 @@ def sample_segmentations(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(model_path)
         for batch in batches:
-            for part in slices(batch, batch.column("text"), 2 * SLICE_BYTES):
+            for part in slices(batch, batch.column("text"), SLICE_BYTES):
                 codes = part.column("code").to_numpy().view(np.uint64)
                 found = sample_texts(part.column("text"), codes, lattices, samples)
                 rows = [(i, n, *s) for i, own in enumerate(found) for n, s in enumerate(own)]
