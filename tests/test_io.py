@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -43,6 +44,17 @@ def test_bronze_batches_append_and_reland_idempotently(spark, tmp_path):
     assert sorted(map(tuple, b1.select(*df.columns).collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_landing_a_batch_needs_no_sort_and_replaces_all_of_it(spark, tmp_path, monkeypatch):
+    # Writing by partition would sort all rows of a task by the same values.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: 1 / 0)
+    df, root = sales(spark), str(tmp_path / "bronze")
+    for batch in ("b1", "load 7: a/b=c"):
+        assert bronze.land_batch(df, root, "pos_transactions", batch, T1, "src") == 8
+    assert bronze.land_batch(df.limit(0), root, "pos_transactions", "b1", T1, "src") == 0
+    landed = bronze.list_batches(spark, root, ["pos_transactions"]).select("batch_id", "rows")
+    assert [tuple(r) for r in landed.collect()] == [("load 7: a/b=c", 8)]
+
+
 def test_csv_round_trip(spark, tmp_path):
     path = str(tmp_path / "csv")
     df = sales(spark)
@@ -83,6 +95,13 @@ def test_manifest_lists_files_and_counts_them(spark, tmp_path):
     assert counts == {c: sum(r.container_name == c for r in files) for c in ("gold", "evidence")}
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    path, df = str(tmp_path / "csv"), sales(spark, 20).coalesce(1)
+    write_csv(df, path, rows_per_file=10)
+    back = read_csv(spark, path, RAW_SCHEMAS["pos_transactions"])
+    assert len(back.inputFiles()) == 3 and back.count() == 23
+
+
 def test_csv_keeps_line_breaks_in_text(spark, tmp_path):
     schema = RAW_SCHEMAS["store_master"]
     rows = [(1, 'Two\nlines, "quoted"', None, " padded ", "Perú", 5, "true", "2025-01-01"), (2, "\r\n", *[None] * 6)]
