@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.sources.tables import LayerStore
@@ -22,17 +22,16 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     and null equals null.  Columns: ``row_id``, ``row`` (a struct of all columns),
     ``copies_before`` and ``copies_after``.
     """
-    key, one, none = F.col(before.columns[0]).alias("row_id"), F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    sides = [
-        side.select(key, F.struct(*before.columns).alias("row"), old.alias("__old"), new.alias("__new"))
-        for side, old, new in ((before, one, none), (after, none, one))
-    ]
-    # Equal rows are counted before the shuffle, so a row repeated very often is no burden.
-    counted = sides[0].unionByName(sides[1]).groupBy("row_id", "row").agg(
-        F.sum("__old").alias("copies_before"), F.sum("__new").alias("copies_after")
+    sides = before.withColumn("__later", F.lit(False)).unionByName(after.withColumn("__later", F.lit(True)))
+    # Rows are shuffled once, by id: counting them and comparing the rows of an id both happen there.
+    rows = sides.repartition(before.columns[0]).select(
+        F.col(before.columns[0]).alias("row_id"), F.struct(*before.columns).alias("row"), "__later"
     )
-    differing = counted.where("copies_before <> copies_after").select(F.col("row_id").alias("__id")).distinct()
-    return counted.join(differing, F.col("row_id").eqNullSafe(F.col("__id")), "left_semi")
+    counted = rows.groupBy("row_id", "row").agg(
+        F.count_if(~F.col("__later")).alias("copies_before"), F.count_if("__later").alias("copies_after")
+    )
+    differs = F.max(F.col("copies_before") != F.col("copies_after")).over(Window.partitionBy("row_id"))
+    return counted.withColumn("__differs", differs).where("__differs").drop("__differs")
 
 
 def changes(rows: DataFrame) -> DataFrame:

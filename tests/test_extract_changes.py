@@ -35,3 +35,11 @@ def test_same_and_empty_extracts(extracts):
     assert changed_rows(before, before).count() == 0
     assert changed_rows(before.limit(0), after.limit(0)).count() == 0
     assert {r.change for r in changes(changed_rows(before.limit(0), after)).collect()} == {"added"}
+
+
+def test_rows_are_shuffled_once(spark, tmp_path):
+    for name, rows in (("before", BEFORE), ("after", AFTER)):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / name))
+    found = changed_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("before", "after")))
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
