@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row, comparing every column with nulls equal to nulls.
+def equal_rows_together(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, dealt so that equal rows meet in one partition.
 
-    Partial aggregation de-duplicates map-side, so a row repeated many times
-    never gathers in one task.
+    Grouping them afterwards holds only the distinct rows of a partition in
+    memory, not those of a whole input file; copies of a row are counted as they
+    arrive and take no memory.
     """
-    return df.dropDuplicates()
+    return df.repartition(*df.columns)
+
+
+def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+    """One row per distinct row, comparing every column with nulls equal to nulls."""
+    return equal_rows_together(df).dropDuplicates()
 
 
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:

@@ -13,7 +13,7 @@ from mercato.operators import (
     top_n_per_group,
     trailing_window,
 )
-from mercato.operators.dedup import repeat_rows, surplus_copies
+from mercato.operators.dedup import drop_duplicate_rows, repeat_rows, surplus_copies
 
 
 def scores_for(spark, n, partitions=3):
@@ -79,6 +79,15 @@ def test_prior_week_is_a_calendar_match(spark):
     assert out[base] == (0.0, 0.0)
 
 
+def test_rows_are_grouped_only_once_equal_ones_are_together(spark, tmp_path):
+    # Grouping before the shuffle would hold all rows of an input file in memory.
+    spark.createDataFrame([(1, None), (1, None), (1, "a")], "a int, b string").write.parquet(str(tmp_path / "rows"))
+    distinct = drop_duplicate_rows(spark.read.parquet(str(tmp_path / "rows")))
+    assert sorted(map(tuple, distinct.collect()), key=str) == [(1, "a"), (1, None)]
+    plan = distinct._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("FileScan"):] and plan.index("Exchange") > plan.rindex("HashAggregate")
+
+
 def test_surplus_copies_brute_force(spark):
     rows = [("a", 1)] * 5 + [("b", 2)] * 2 + [("c", 3)] + [(None, 4)] * 3
     df = spark.createDataFrame(rows, "k string, v bigint")
