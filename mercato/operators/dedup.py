@@ -42,5 +42,5 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFram
 
 def surplus_copies(df: DataFrame) -> DataFrame:
     """Every copy of a row beyond its first, as rows of ``df`` (order-independent)."""
-    counted = df.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("__surplus"))
+    counted = equal_rows_together(df).groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("__surplus"))
     return repeat_rows(counted, "__surplus")
