@@ -34,7 +34,7 @@ from mercato.config import (
 )
 from mercato.functions import clean_text, parse_date, parse_money, parse_whole
 from mercato.operators import orphan_rows, resolve_key, value_counts
-from mercato.operators.dedup import surplus_copies
+from mercato.operators.dedup import equal_rows_together, surplus_copies
 from mercato.plans.silver import resolved_member
 
 PASS, FAIL = "PASS", "FAIL"
@@ -457,13 +457,12 @@ def severity_counts(errors: DataFrame) -> DataFrame:
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, exact duplicates, rows with a null, conforming rows and percentage, per table.
 
-    Rows are grouped on every column (nulls equal nulls) with partial
-    aggregation, so many copies of one row never gather in one task.
+    Rows are grouped on every column (nulls equal nulls).
     """
     parts = []
     for name, df in tables.items():
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
-        grouped = df.groupBy(*df.columns).agg(
+        grouped = equal_rows_together(df).groupBy(*df.columns).agg(
             F.count(F.lit(1)).alias("__copies"), F.first(any_null).alias("__has_null")
         )
         stats = grouped.agg(
@@ -519,10 +518,9 @@ def quarantine_sales(raw_sales: DataFrame, raw_members: DataFrame, rules: Retail
     """One record per offending raw sales line and rule; clean lines give none.
 
     Exact repeats: every copy beyond the first is recorded.  Copies are
-    counted per distinct row with a partial aggregate and the surplus is
-    re-emitted in bounded chunks (:func:`surplus_copies`), so even a row
-    repeated millions of times is spread over many tasks and the result does
-    not depend on row order.
+    counted per distinct row and the surplus is re-emitted in bounded chunks
+    (:func:`surplus_copies`), so the records of a row repeated millions of times
+    are spread over many tasks and the result does not depend on row order.
     """
     extra = surplus_copies(raw_sales).select(
         F.col("sale_id").alias("record_id"), F.lit("DUPLICATED_TRANSACTION").alias("error_type"),
