@@ -378,13 +378,22 @@ def approx_daily_transactions(
 
 def kpi_top_products(sales_fact: DataFrame, products_dim: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """Top products by net sales within each category; ties by ascending product id."""
-    lines = lookup_join(sales_fact, products_dim, ["product_id"], ["category", "product_name"])
-    totals = group_aggregate(
-        lines, ["category", "product_id", "product_name"],
-        F.sum("net").cast(MONEY_TYPE).alias("net_sales"),
-        F.sum("quantity").cast("bigint").alias("units"),
+    # Lines of a sale and product meet first, so no task holds the sales of a whole input file.
+    lines = sales_fact.select("product_id", "sale_id", "net", "quantity").repartition("product_id", "sale_id")
+    sold = group_aggregate(
+        lines, ["product_id"],
+        F.sum("net").alias("net_sales"), F.sum("quantity").alias("units"),
         F.count_distinct("sale_id").cast("bigint").alias("transactions"),
     )
+    # Names join one row per product, not the sales lines; a repeated product multiplies its sums.
+    keys = ["category", "product_id", "product_name"]
+    named = sold.join(group_aggregate(products_dim, keys, F.count(F.lit(1)).alias("__copies")), "product_id")
+    totals = named.select(
+        *keys,
+        (F.col("net_sales") * F.col("__copies")).cast(MONEY_TYPE).alias("net_sales"),
+        (F.col("units") * F.col("__copies")).cast("bigint").alias("units"),
+        "transactions",
+    )
     top = top_n_per_group(
         totals, "category", [F.col("net_sales").desc(), F.col("product_id").asc()],
         rules.top_products, "category_rank",

@@ -205,3 +205,15 @@ def test_supplier_return_rates_sum_product_units(spark):
     assert out[8].return_rate == 1.0
     assert out[9].return_rate == 0.0  # nothing sold: no ratio
     assert (out[None].products, out[None].supplier_name, out[None].return_rate) == (1, None, 0.5)
+
+
+def test_top_products_deal_their_lines_before_counting_sales(spark):
+    lines = [(7, 1, 2, Decimal("5.00")), (7, 1, 1, Decimal("1.00")), (8, 1, 1, None), (8, 2, 4, Decimal("9.00")), (9, 3, 1, Decimal("1.00")), (9, None, 1, Decimal("1.00"))]
+    sales = spark.createDataFrame(lines, "sale_id long, product_id long, quantity long, net decimal(18,2)")
+    # Product 2 stands twice in the catalogue and product 3 has no category.
+    products = spark.createDataFrame([(1, "toys", "a"), (2, "toys", "b"), (2, "toys", "b"), (3, None, "c")], "product_id long, category string, product_name string")
+    top = gold.kpi_top_products(sales, products)
+    assert [tuple(r) for r in top.orderBy("category_rank").collect()] == [
+        ("toys", 1, 2, "b", Decimal("18.00"), 8, 1), ("toys", 2, 1, "a", Decimal("6.00"), 4, 2),
+    ]
+    assert "RepartitionByExpression [product_id" in top._jdf.queryExecution().optimizedPlan().toString()
