@@ -47,6 +47,7 @@ def replenishment_orders(
 
 def replenishment_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders proposed from the latest stock and the last two weeks of sales."""
-    model = gold.written_model(spark, source_dir)
+    # The last two weeks need few columns of the sales: reading these twice costs less than writing all.
+    model = gold.written_model(spark, source_dir, persist_sales=False)
     consumption = gold.average_consumption(model["fact_sales"])
     return replenishment_orders(model.silver["stock"], consumption, model["dim_products"], model["dim_stores"])

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.config import GOLD_TABLES, SILVER_TABLES
-from mercato.plans import gold, quality_jobs, reports, runs
+from mercato.plans import gold, quality_jobs, replenishment, reports, runs
+from mercato.sources.tables import LayerStore
+from mercato.sources.written import WrittenLayers
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -61,3 +63,10 @@ def test_returns_read_the_sales_fact_once_after_their_own_join(spark):
     plan = plan_of(gold.model_for(spark, source)["fact_returns"])
     # The join of returns and sales was written; only the units sold are left to read.
     assert len(re.findall(r"FileScan parquet .*fact_sales", plan)) == 1
+
+
+def test_orders_read_few_columns_of_the_sales_and_write_none(spark, monkeypatch):
+    monkeypatch.setattr(WrittenLayers, "find", lambda *_: None)
+    monkeypatch.setattr(LayerStore, "write", lambda *_: 1 / 0)
+    plan = plan_of(replenishment.replenishment_orders_job(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001"))
+    assert "pos_transactions" in plan and "payment_type" not in plan
