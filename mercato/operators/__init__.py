@@ -1,6 +1,6 @@
 """Reusable DataFrame operators."""
 
-from mercato.operators.aggregates import group_aggregate, table_max, trailing_window, value_counts
+from mercato.operators.aggregates import distinct_aggregate, group_aggregate, table_max, trailing_window, value_counts
 from mercato.operators.dedup import drop_duplicate_rows
 from mercato.operators.joins import keep_known, lookup_join, orphan_rows, period_over_period, resolve_key
 from mercato.operators.ranking import (
@@ -12,6 +12,7 @@ from mercato.operators.ranking import (
 )
 
 __all__ = [
+    "distinct_aggregate",
     "drop_duplicate_rows",
     "global_row_number",
     "group_aggregate",

@@ -88,7 +88,7 @@ class RefreshedSales:
         # The comparison also changes a week after a day with new lines.
         changed = days | {day for day in latest if day - week in days}
         near = {day: own for day, own in latest.items() if day in changed or day + week in changed}
-        new = group_aggregate(lines, _KEYS, *gold.daily_sums())
+        new = group_aggregate(lines, _KEYS, *gold.daily_sums().values())
         sales = lines.select(*_KEYS, "sale_id").distinct().join(earlier, [*_KEYS, "sale_id"], "left_anti")
         transactions = sales.groupBy(*_KEYS).agg(F.count("*").alias("transactions"))
         parts = [self._days(near).select(*_KEYS, *_SUMS), new, transactions]

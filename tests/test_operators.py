@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mercato.operators import (
+    distinct_aggregate,
     global_row_number,
     period_over_period,
     quantile_score,
@@ -99,3 +100,11 @@ def test_repeat_rows_in_chunks(spark):
     df = spark.createDataFrame([("x", 25), ("y", 0), ("z", 7)], "k string, n bigint")
     got = repeat_rows(df, "n", chunk=4).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in got} == {"x": 25, "z": 7}
+
+
+def test_distinct_values_meet_before_they_are_counted(spark):
+    rows = [("a", 1, 5), ("a", 1, 6), ("a", 2, None), ("a", None, 1), ("b", None, 2), (None, 3, 9)]
+    df = spark.createDataFrame(rows, "k string, v bigint, n bigint")
+    out = distinct_aggregate(df, ["k"], "v", "values", {"n": F.sum("n").alias("total")})
+    assert sorted(map(tuple, out.collect())) == [("a", 12, 2), ("b", 2, 0)]
+    assert "RepartitionByExpression [k" in out._jdf.queryExecution().optimizedPlan().toString()
