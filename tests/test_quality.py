@@ -15,6 +15,15 @@ def test_unique_counts_occurrences_after_the_first_with_nulls_equal(spark):
     assert (out.success, out.unexpected_count) == (False, 2)
 
 
+def test_unique_values_meet_before_they_are_counted(spark):
+    df = spark.range(3).selectExpr("id as v")
+    rules = {"t": (Expectation("unique", "v"), Expectation("not_null", "v"))}
+    out = quality.run_expectations(spark, {"t": df}, rules)
+    assert [(r.success, r.unexpected_count) for r in out.collect()] == [(True, 0), (True, 0)]
+    assert "RepartitionByExpression [v" in out._jdf.queryExecution().optimizedPlan().toString()
+    assert quality.run_expectations(spark, {"t": df.where("v > 5")}, rules).first().unexpected_count == 0
+
+
 def test_between_skips_nulls_and_uses_mostly(spark):
     rows = [(1.0,)] * 19 + [(-1.0,)] + [(None,)] * 5
     df = spark.createDataFrame(rows, "v double")
