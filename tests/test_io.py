@@ -185,3 +185,8 @@ def test_a_table_landed_without_rows_exists(spark, tmp_path, sf0001):
     batch = bronze.BronzeBatch(spark, root, "b1")
     assert batch.exists("product_returns") and batch["product_returns"].count() == 0
     assert not batch.exists("stock_snapshots")
+
+
+def test_written_tables_are_well_compressed(spark, tmp_path):
+    table = LayerStore(spark, str(tmp_path)).write("numbers", spark.range(3))
+    assert table.count() == 3 and all(f.endswith(".zstd.parquet") for f in table.inputFiles())
