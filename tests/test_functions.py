@@ -31,6 +31,16 @@ def test_strip_and_title_case(spark):
     assert out == ["Costa-Rica", "Mexico", "México", "Colombia", None, None, None, "O'Neil"]
 
 
+def test_text_without_outer_white_space_is_not_stripped(spark):
+    values = ["a", "~", "~b", " a", "a\u00a0", "\u3000a b\t", "\u00e1rea", "caf\u00e9", "\x01a", "a\x7f", " ", "", None]
+    df = one_col(spark, values)
+    assert [r[0] for r in df.select(clean_text("v")).collect()] == [
+        "a", "~", "~b", "a", "a", "a b", "\u00e1rea", "caf\u00e9", "\x01a", "a\x7f", None, None, None
+    ]
+    plan = df.select(clean_text("v").alias("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "THEN v#" in plan.split("trim(")[0]
+
+
 def test_dates_parse_only_real_iso_days(spark):
     # Malformed dates, made up for the test.
     values = ["2024-02-29", "2025-02-29", "2025-02-30", "2024-6-5", "15/03/2025", " 2024-06-05 ", "", None]
