@@ -91,6 +91,7 @@ def test_manifest_lists_files_and_counts_them(spark, tmp_path):
         assert rows == {("gold", "t1"): 3, ("evidence", "checks"): 2}
     files = write_manifest(spark, root, store).collect()
     assert all(r.status == "uploaded" and os.path.exists(f"{root}/{r.container_name}/{r.blob_name}") for r in files)
+    assert all(r.blob_name.endswith(".zstd.parquet") for r in files)
     counts = {r.container_name: r.files for r in store.read("manifest_counts").collect()}
     assert counts == {c: sum(r.container_name == c for r in files) for c in ("gold", "evidence")}
 
