@@ -66,6 +66,16 @@ def test_member_ids_name_whole_numbers(spark):
     assert out == [123, 123, 1000, 2, None, -1, None, None, None, None]
 
 
+def test_plain_digits_name_the_same_number_as_decimals(spark):
+    # Made-up numbers around the largest long; those beyond it are junk however they are written.
+    digits = ["0", "007", "0" * 40 + "5", str(2**63 - 1), str(2**63), "9" * 40]
+    rows = one_col(spark, digits + [f"+{d}" for d in digits]).select(
+        parse_whole("v", default=None).alias("w"), parse_integral_id("v").alias("i")
+    ).collect()
+    expected = [0, 7, 5, 2**63 - 1, None, None]
+    assert [r.w for r in rows] == [r.i for r in rows] == expected * 2
+
+
 def test_gender_and_flags(spark):
     out = [r[0] for r in one_col(spark, ["m", "F", "x", "", None, " f "]).select(normalize_gender("v")).collect()]
     assert out == ["M", "F", "No informado", "No informado", "No informado", "F"]
